@@ -295,3 +295,8 @@ def run_opportunities_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _inputs(spark, data_dir)
     return crm_history.stage_transitions(t.opportunities(), t.opportunity_changes())
+
+
+def run_property_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    return quality.property_name_mismatches(t.opportunities(), t.properties())

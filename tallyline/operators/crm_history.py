@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import schemas
+from tallyline.functions.sqltext import with_ctes
 
 RECORD_COLUMNS = [f.name for f in schemas.OPPORTUNITIES.fields]
 _LOWEST_CHANGE_ID = -(2**63)
@@ -79,3 +80,39 @@ def stage_transitions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return changed.groupBy("from_stage", "to_stage").agg(F.count(F.lit(1)).alias("transitions")).orderBy(
         F.desc("transitions"), "from_stage", "to_stage"
     )
+
+
+# --- DuckDB reference statements -------------------------------------------------------------
+CANDIDATES_SQL = """candidates AS (
+  SELECT DISTINCT * FROM (
+    SELECT opportunity_id, confirmation_number, created_date, property_name, check_in_date, check_out_date,
+      nights, amount, stage_name, booking_source, gclid__c, utm_source__c, utm_campaign__c, last_modified_date,
+      0 AS from_changes, NULL::BIGINT AS change_id, false AS is_deleted FROM opportunities
+    UNION ALL
+    SELECT opportunity_id, confirmation_number, created_date, property_name, check_in_date, check_out_date,
+      nights, amount, stage_name, booking_source, gclid__c, utm_source__c, utm_campaign__c, last_modified_date,
+      1, change_id, is_deleted FROM opportunity_changes
+  )
+)"""
+
+
+def current_state_sql_body(as_of_literal: str | None = None) -> str:
+    """Current record per id among the candidates (optionally only edits at or before a cut-off)."""
+    cutoff = f"WHERE last_modified_date <= TIMESTAMP '{as_of_literal}'" if as_of_literal else ""
+    return f"""SELECT opportunity_id, confirmation_number, created_date, property_name, check_in_date,
+  check_out_date, nights, amount, stage_name, booking_source, gclid__c, utm_source__c, utm_campaign__c,
+  last_modified_date
+FROM (SELECT * FROM candidates {cutoff}
+      QUALIFY row_number() OVER (PARTITION BY opportunity_id
+        ORDER BY last_modified_date DESC, from_changes DESC, change_id DESC NULLS LAST) = 1)
+WHERE NOT is_deleted"""
+
+
+STAGE_TRANSITIONS_SQL_BODY = """SELECT from_stage, to_stage, count(*) AS transitions FROM (
+  SELECT lag(stage_name) OVER w AS from_stage, stage_name AS to_stage, row_number() OVER w AS n
+  FROM candidates
+  WINDOW w AS (PARTITION BY opportunity_id ORDER BY last_modified_date, from_changes, change_id NULLS FIRST)
+) WHERE n > 1 AND from_stage IS DISTINCT FROM to_stage GROUP BY from_stage, to_stage"""
+
+APPLY_OPPORTUNITY_CHANGES_SQL = with_ctes(CANDIDATES_SQL, body=current_state_sql_body())
+STAGE_TRANSITIONS_SQL = with_ctes(CANDIDATES_SQL, body=STAGE_TRANSITIONS_SQL_BODY)

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.reconcile import RECON_CTES
 from tallyline.operators.reports import filter_by_status, likely_reason
+from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 
 EXCLUDED_CANCELLED = "Cancelled"
 EXCLUDED_NO_STAGE = "Missing Stage"
@@ -161,3 +164,79 @@ def near_key_matches(recon: DataFrame) -> DataFrame:
     return web.join(crm, F.col("_wn") == F.col("normalized_key")).where(
         F.col("web_transaction_id") != F.col("crm_transaction_id")
     ).select("web_transaction_id", "crm_transaction_id", "normalized_key")
+
+
+# --- DuckDB reference statements (bodies over the ``recon`` CTE) ------------------------------
+UNMATCHED_WEB_BOOKINGS_SQL_BODY = """SELECT date, transaction_id, ga4_booking_value, ga4_gclid, ga4_utm_source,
+  is_test_booking, CASE WHEN is_test_booking THEN 'Test Booking'
+    WHEN ga4_booking_value < 100 THEN 'Low Value (Possible Fraud)'
+    ELSE 'Unknown - Needs Investigation' END AS likely_reason
+FROM recon WHERE match_status = 'ga4_only'"""
+
+UNMATCHED_CRM_RECORDS_SQL_BODY = """SELECT match_status, date, transaction_id, sf_booking_value, property_name,
+  stage_name, booking_source, sf_gclid, check_in_date, nights
+FROM recon WHERE match_status = 'sf_only' OR match_status IS NULL"""
+
+CLICK_ID_LOST_BOOKINGS_SQL_BODY = """SELECT date, transaction_id, ga4_gclid, sf_gclid, gclid_status, booking_source,
+  property_name FROM recon
+WHERE match_status = 'matched' AND gclid_status IN ('gclid_in_ga4_only', 'gclid_mismatch')"""
+
+AMOUNT_MISMATCHES_SQL_BODY = """SELECT date, transaction_id, ga4_booking_value, sf_booking_value, booking_source,
+  round(ga4_booking_value - sf_booking_value, 2) AS difference
+FROM recon WHERE match_status = 'matched'
+  AND ((ga4_booking_value IS NULL) <> (sf_booking_value IS NULL)
+       OR abs(round(ga4_booking_value * 100) - round(sf_booking_value * 100)) >= 1)"""
+
+EXCLUDED_CRM_SQL = """excluded AS (
+  SELECT confirmation_number AS transaction_id, count(*) AS crm_rows,
+    CASE WHEN bool_or(stage_name = 'Cancelled') THEN 'Cancelled' ELSE 'Missing Stage' END AS crm_exclusion
+  FROM opportunities
+  WHERE confirmation_number IS NOT NULL AND (stage_name IS NULL OR stage_name = 'Cancelled')
+  GROUP BY confirmation_number
+)"""
+
+CANCELLATION_MATCHES_SQL_BODY = """SELECT r.date, r.transaction_id, r.ga4_booking_value, x.crm_exclusion, x.crm_rows
+FROM recon r JOIN excluded x ON r.transaction_id = x.transaction_id WHERE r.match_status = 'ga4_only'"""
+
+DISCREPANCY_CATEGORIES_SQL_BODY = """SELECT side, category, count(*) AS count FROM (
+  SELECT CASE WHEN r.match_status = 'ga4_only' THEN 'web' ELSE 'crm' END AS side,
+    CASE WHEN r.match_status = 'ga4_only' THEN
+      CASE WHEN r.is_test_booking THEN 'Test Booking'
+           WHEN x.crm_exclusion = 'Cancelled' THEN 'Cancelled in CRM'
+           WHEN x.crm_exclusion = 'Missing Stage' THEN 'CRM Stage Missing'
+           WHEN r.ga4_booking_value < 100 THEN 'Low Value (Possible Fraud)'
+           ELSE 'Unknown - Needs Investigation' END
+    ELSE
+      CASE WHEN r.transaction_id IS NULL THEN 'Missing Key'
+           WHEN r.booking_source = 'phone' THEN 'Phone Booking'
+           WHEN r.booking_source = 'travel_agent' THEN 'Agent Booking'
+           ELSE 'Unknown - Needs Investigation' END
+    END AS category
+  FROM recon r LEFT JOIN excluded x
+    ON r.match_status = 'ga4_only' AND r.transaction_id = x.transaction_id
+  WHERE r.match_status IS DISTINCT FROM 'matched'
+) GROUP BY side, category"""
+
+DUPLICATE_KEYS_BOTH_SIDES_SQL_BODY = """SELECT coalesce(w.k, c.k) AS transaction_id,
+  coalesce(w.n, 0) AS web_rows, coalesce(c.n, 0) AS crm_rows, coalesce(w.n, 0) * coalesce(c.m, 0) AS match_pairs
+FROM (SELECT transaction_id AS k, count(*) AS n FROM staged_web WHERE transaction_id IS NOT NULL GROUP BY 1) w
+FULL OUTER JOIN (SELECT confirmation_number AS k, count(*) AS n,
+                        count(*) FILTER (WHERE stage_name <> 'Cancelled') AS m
+                 FROM opportunities WHERE confirmation_number IS NOT NULL GROUP BY 1) c ON w.k = c.k
+WHERE coalesce(w.n, 0) > 1 OR coalesce(c.n, 0) > 1"""
+
+NEAR_KEY_MATCHES_SQL_BODY = """SELECT w.transaction_id AS web_transaction_id, c.transaction_id AS crm_transaction_id,
+  upper(trim(c.transaction_id)) AS normalized_key
+FROM (SELECT transaction_id FROM recon WHERE match_status = 'ga4_only') w
+JOIN (SELECT transaction_id FROM recon WHERE match_status = 'sf_only') c
+  ON upper(trim(w.transaction_id)) = upper(trim(c.transaction_id))
+WHERE w.transaction_id <> c.transaction_id"""
+
+UNMATCHED_WEB_BOOKINGS_SQL = with_ctes(*RECON_CTES, body=UNMATCHED_WEB_BOOKINGS_SQL_BODY)
+UNMATCHED_CRM_RECORDS_SQL = with_ctes(*RECON_CTES, body=UNMATCHED_CRM_RECORDS_SQL_BODY)
+CLICK_ID_LOST_BOOKINGS_SQL = with_ctes(*RECON_CTES, body=CLICK_ID_LOST_BOOKINGS_SQL_BODY)
+AMOUNT_MISMATCHES_SQL = with_ctes(*RECON_CTES, body=AMOUNT_MISMATCHES_SQL_BODY)
+CANCELLATION_MATCHES_SQL = with_ctes(*RECON_CTES, EXCLUDED_CRM_SQL, body=CANCELLATION_MATCHES_SQL_BODY)
+DISCREPANCY_CATEGORIES_SQL = with_ctes(*RECON_CTES, EXCLUDED_CRM_SQL, body=DISCREPANCY_CATEGORIES_SQL_BODY)
+DUPLICATE_KEYS_BOTH_SIDES_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=DUPLICATE_KEYS_BOTH_SIDES_SQL_BODY)
+NEAR_KEY_MATCHES_SQL = with_ctes(*RECON_CTES, body=NEAR_KEY_MATCHES_SQL_BODY)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
 from tallyline.functions.params import param_text, parse_event_params
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.reconcile import RECON_CTES
 from tallyline.operators.reports import filter_by_status
+from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 
 CRM_SIDE_STATUSES = (C.MATCHED, C.CRM_ONLY)
 
@@ -176,3 +179,51 @@ def heavy_purchasers(events: DataFrame, k: int = 20, purchase: str = "purchase")
         F.sum("_n").cast("long").alias("purchases"), F.count(F.lit(1)).alias("distinct_days")
     )
     return per_user.orderBy(F.desc("purchases"), F.asc("user_pseudo_id")).limit(k)
+
+
+# --- DuckDB reference statements (bodies over the ``staged_web``/``recon`` CTEs) --------------
+MATCH_RATE_BY_PROPERTY_SQL_BODY = """SELECT p.property_id, p.city, coalesce(sum(g.n), 0) AS crm_rows,
+  coalesce(sum(g.m), 0) AS matched,
+  round(coalesce(sum(g.m), 0) * 100.0::DOUBLE / nullif(coalesce(sum(g.n), 0), 0), 2) AS match_rate_pct
+FROM (SELECT property_name, count(*) AS n, count(*) FILTER (WHERE match_status = 'matched') AS m
+      FROM recon WHERE match_status IN ('matched', 'sf_only') OR match_status IS NULL GROUP BY property_name) g
+FULL OUTER JOIN properties p ON g.property_name = p.property_name
+GROUP BY p.property_id, p.city"""
+
+MATCH_RATE_BY_SOURCE_SQL_BODY = """SELECT ga4_utm_source, count(*) AS web_rows,
+  count(*) FILTER (WHERE match_status = 'matched') AS matched,
+  round(count(*) FILTER (WHERE match_status = 'matched') * 100.0::DOUBLE / count(*), 2) AS match_rate_pct
+FROM recon WHERE match_status IN ('matched', 'ga4_only') GROUP BY ga4_utm_source"""
+
+GCLID_STATUS_BY_SOURCE_SQL_BODY = """SELECT booking_source, gclid_status, count(*) AS record_count,
+  round(count(*) * 100.0::DOUBLE / sum(count(*)) OVER (PARTITION BY booking_source), 2) AS percentage
+FROM recon WHERE match_status = 'matched' GROUP BY booking_source, gclid_status"""
+
+SYNC_LAG_DISTRIBUTION_SQL_BODY = """SELECT b.bucket, coalesce(c.pairs, 0) AS pairs,
+  round(coalesce(c.pairs, 0) * 100.0::DOUBLE / nullif(t.total, 0), 2) AS percentage
+FROM (VALUES (0, 'negative'), (1, '0-4'), (2, '5-15'), (3, '16-60'), (4, '61-1440'), (5, 'over_1440')) b(o, bucket)
+CROSS JOIN (SELECT count(*) AS total FROM recon WHERE match_status = 'matched' AND time_diff_minutes IS NOT NULL) t
+LEFT JOIN (SELECT CASE WHEN time_diff_minutes < 0 THEN 'negative' WHEN time_diff_minutes <= 4 THEN '0-4'
+                       WHEN time_diff_minutes <= 15 THEN '5-15' WHEN time_diff_minutes <= 60 THEN '16-60'
+                       WHEN time_diff_minutes <= 1440 THEN '61-1440' ELSE 'over_1440' END AS bucket,
+                  count(*) AS pairs
+           FROM recon WHERE match_status = 'matched' AND time_diff_minutes IS NOT NULL GROUP BY 1) c
+  ON b.bucket = c.bucket"""
+
+CLICK_ID_POPULATION_RATE_SQL_BODY = """SELECT side, date, source, count(*) AS rows, count(g) AS with_gclid,
+  round(count(g) * 100.0::DOUBLE / count(*), 2) AS population_pct
+FROM (SELECT 'web' AS side, strptime(event_date, '%Y%m%d')::DATE AS date, utm_source AS source, gclid AS g
+      FROM staged_web
+      UNION ALL
+      SELECT 'crm', created_date::DATE, booking_source, gclid__c FROM opportunities)
+GROUP BY side, date, source"""
+
+HEAVY_PURCHASERS_SQL = """SELECT user_pseudo_id, count(*) AS purchases, count(DISTINCT event_date) AS distinct_days
+FROM web_events WHERE event_name = 'purchase' GROUP BY user_pseudo_id
+ORDER BY purchases DESC, user_pseudo_id LIMIT 20"""
+
+MATCH_RATE_BY_PROPERTY_SQL = with_ctes(*RECON_CTES, body=MATCH_RATE_BY_PROPERTY_SQL_BODY)
+MATCH_RATE_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=MATCH_RATE_BY_SOURCE_SQL_BODY)
+GCLID_STATUS_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=GCLID_STATUS_BY_SOURCE_SQL_BODY)
+SYNC_LAG_DISTRIBUTION_SQL = with_ctes(*RECON_CTES, body=SYNC_LAG_DISTRIBUTION_SQL_BODY)
+CLICK_ID_POPULATION_RATE_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=CLICK_ID_POPULATION_RATE_SQL_BODY)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.params import parse_event_params
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.staging import PARSED_EVENTS_SQL
 
 HEADER = ["event_date", "event_timestamp", "event_name", "user_pseudo_id"]
 
@@ -47,3 +49,23 @@ def event_param_key_profile(events: DataFrame) -> DataFrame:
         F.count("entry.value.int_value").alias("int_entries"),
     )
     return profile.orderBy("event_name", "param_key")
+
+
+# --- DuckDB reference statements (bodies over the ``parsed_events`` CTE) ----------------------
+EVENT_PARAM_ENTRIES_SQL_BODY = """SELECT event_date, event_timestamp, event_name, user_pseudo_id,
+  position::INTEGER AS position, e.key AS param_key, e.value.string_value AS string_value,
+  e.value.double_value AS double_value, e.value.int_value AS int_value
+FROM (SELECT *, unnest(generate_series(1, len(params))) AS position, unnest(params) AS e
+      FROM parsed_events WHERE readable AND len(params) > 0)"""
+
+EVENT_PARAM_KEY_PROFILE_SQL_BODY = """SELECT event_name, param_key, count(DISTINCT row_id) AS events,
+  count(*) AS entries, count(string_value) AS string_entries, count(double_value) AS double_entries,
+  count(int_value) AS int_entries
+FROM (SELECT row_id, event_name, e.key AS param_key, e.value.string_value AS string_value,
+             e.value.double_value AS double_value, e.value.int_value AS int_value
+      FROM (SELECT *, row_number() OVER () AS row_id, unnest(params) AS e
+            FROM parsed_events WHERE readable AND len(params) > 0))
+GROUP BY event_name, param_key"""
+
+EVENT_PARAM_ENTRIES_SQL = with_ctes(PARSED_EVENTS_SQL, body=EVENT_PARAM_ENTRIES_SQL_BODY)
+EVENT_PARAM_KEY_PROFILE_SQL = with_ctes(PARSED_EVENTS_SQL, body=EVENT_PARAM_KEY_PROFILE_SQL_BODY)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.functions import columns as C
 from tallyline.functions.params import has_param, param_text, parse_event_params
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
@@ -179,3 +181,85 @@ def unreadable_events(events: DataFrame) -> DataFrame:
     """Events whose parameter text is not a readable list, all six columns unchanged."""
     cols = [f.name for f in schemas.WEB_EVENTS.fields]
     return events.where(parse_event_params(F.col("event_params")).isNull()).select(*cols)
+
+
+def folded_name(col: Column) -> Column:
+    """Name with blanks trimmed at both ends and case folded (upper then lower, so 'ß' meets 'SS')."""
+    return F.lower(F.upper(F.trim(col)))
+
+
+def property_name_mismatches(opportunities: DataFrame, properties: DataFrame) -> DataFrame:
+    """CRM property names matching no hotel exactly, with their row count and the hotel they match after clean-up.
+
+    CRM rows are aggregated per distinct name first; the hotel list then meets one row per name.
+    """
+    per_name = opportunities.where(F.col("property_name").isNotNull()).groupBy("property_name").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    exact = properties.select(F.col("property_name"))
+    unknown = per_name.join(exact, "property_name", "left_anti")
+    folded = properties.groupBy(folded_name(F.col("property_name")).alias("_folded")).agg(
+        F.min("property_id").alias("matched_property_id")
+    )
+    return unknown.join(folded, folded_name(F.col("property_name")) == F.col("_folded"), "left").select(
+        "property_name", F.col("rows").cast("long").alias("rows"), "matched_property_id"
+    )
+
+
+# --- DuckDB reference statements (bodies over the ``parsed_events``/``staged_web`` CTEs) -----
+QUALITY_CHECKS_SQL_BODY = """SELECT
+  (SELECT count(*) FILTER (WHERE transaction_id IS NULL) FROM staged_web) AS ga4_nulls,
+  (SELECT count(*) FILTER (WHERE confirmation_number IS NULL) FROM opportunities) AS sf_nulls,
+  (SELECT count(transaction_id) - count(DISTINCT transaction_id) FROM staged_web) AS ga4_dupes,
+  (SELECT count(*) FILTER (WHERE user_pseudo_id = 'test_user_internal') FROM staged_web) AS test_bookings"""
+
+CLICK_ID_COVERAGE_SQL_BODY = """SELECT
+  (SELECT count(*) FILTER (WHERE readable AND len(list_filter(params, lambda e: e.key = 'gclid')) > 0)
+     FROM parsed_events) AS events_with_gclid,
+  (SELECT count(*) FROM web_events) AS events_total,
+  (SELECT count(gclid__c) FROM opportunities) AS opportunities_with_gclid,
+  (SELECT count(*) FROM opportunities) AS opportunities_total"""
+
+DATE_RANGE_CHECKS_SQL = """SELECT 'check_out_before_check_in' AS rule,
+  count(*) FILTER (WHERE check_out_date IS NOT NULL AND check_in_date IS NOT NULL) AS checked,
+  count(*) FILTER (WHERE check_out_date < check_in_date) AS violations FROM opportunities
+UNION ALL SELECT 'nights_mismatch',
+  count(*) FILTER (WHERE nights IS NOT NULL AND check_in_date IS NOT NULL AND check_out_date IS NOT NULL),
+  count(*) FILTER (WHERE nights <> date_diff('day', check_in_date::DATE, check_out_date::DATE)) FROM opportunities
+UNION ALL SELECT 'check_in_before_created',
+  count(*) FILTER (WHERE check_in_date IS NOT NULL AND created_date IS NOT NULL),
+  count(*) FILTER (WHERE check_in_date::DATE < created_date::DATE) FROM opportunities
+UNION ALL SELECT 'non_positive_nights', count(nights), count(*) FILTER (WHERE nights <= 0) FROM opportunities"""
+
+UNPARSEABLE_EVENT_PARAMS_SQL_BODY = """SELECT event_date, event_timestamp, event_name, user_pseudo_id, event_params,
+  ingested_at FROM parsed_events WHERE NOT readable"""
+
+LATE_EVENT_COUNTS_SQL = """SELECT event_date, count(*) AS events,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - event_timestamp > 86400000000) AS late_events,
+  round(count(*) FILTER (WHERE epoch_us(ingested_at) - event_timestamp > 86400000000) * 100.0::DOUBLE / count(*), 2)
+    AS late_pct,
+  max(epoch_us(ingested_at) - event_timestamp)::DOUBLE / 3600000000 AS max_delay_hours
+FROM web_events GROUP BY event_date"""
+
+DAILY_QUALITY_TREND_SQL_BODY = """SELECT p.event_date, p.purchases, p.unreadable,
+  coalesce(s.null_keys, 0) AS null_keys, coalesce(s.test_purchases, 0) AS test_purchases,
+  coalesce(s.dupes, 0) AS dupes
+FROM (SELECT event_date, count(*) AS purchases, count(*) FILTER (WHERE NOT readable) AS unreadable
+      FROM parsed_events WHERE event_name = 'purchase' GROUP BY event_date) p
+LEFT JOIN (SELECT event_date, count(*) FILTER (WHERE transaction_id IS NULL) AS null_keys,
+                  count(*) FILTER (WHERE user_pseudo_id = 'test_user_internal') AS test_purchases,
+                  count(transaction_id) - count(DISTINCT transaction_id) AS dupes
+           FROM staged_web GROUP BY event_date) s ON p.event_date = s.event_date"""
+
+PROPERTY_NAME_MISMATCHES_SQL = """SELECT o.property_name, count(*) AS rows,
+  (SELECT min(p.property_id) FROM properties p
+   WHERE lower(upper(trim(p.property_name))) = lower(upper(trim(o.property_name)))) AS matched_property_id
+FROM opportunities o
+WHERE o.property_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM properties p WHERE p.property_name = o.property_name)
+GROUP BY o.property_name"""
+
+QUALITY_CHECKS_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=QUALITY_CHECKS_SQL_BODY)
+CLICK_ID_COVERAGE_SQL = with_ctes(PARSED_EVENTS_SQL, body=CLICK_ID_COVERAGE_SQL_BODY)
+UNPARSEABLE_EVENT_PARAMS_SQL = with_ctes(PARSED_EVENTS_SQL, body=UNPARSEABLE_EVENT_PARAMS_SQL_BODY)
+DAILY_QUALITY_TREND_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=DAILY_QUALITY_TREND_SQL_BODY)

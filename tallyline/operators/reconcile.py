@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
-from tallyline.operators.staging import conform_events, conform_opportunities
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL, conform_events, conform_opportunities
 
 WEB_COLUMNS = ["w_date", "w_micros", "w_key", "w_value", "w_gclid", "w_utm_source", "w_is_test"]
 CRM_COLUMNS = [
@@ -98,3 +99,43 @@ def reconcile_compact(staged_web: DataFrame, opportunities: DataFrame) -> DataFr
         .otherwise(F.lit(C.NO_GCLID))
         .alias("gclid_status"),
     )
+
+
+# --- DuckDB reference statements -------------------------------------------------------------
+RECONCILIATION_SQL = """recon AS (
+  SELECT
+    coalesce(w.w_date, c.c_date) AS date,
+    coalesce(w.w_key, c.c_key) AS transaction_id,
+    CASE WHEN w.w_key IS NOT NULL AND c.c_key IS NOT NULL THEN 'matched'
+         WHEN w.w_key IS NOT NULL THEN 'ga4_only'
+         WHEN c.c_key IS NOT NULL THEN 'sf_only' END AS match_status,
+    w.booking_value AS ga4_booking_value, w.gclid AS ga4_gclid, w.utm_source AS ga4_utm_source,
+    w.is_test AS is_test_booking,
+    c.amount AS sf_booking_value, c.property_name, c.stage_name, c.booking_source, c.gclid__c AS sf_gclid,
+    c.check_in_date, c.nights,
+    CASE WHEN w.gclid = c.gclid__c THEN 'gclid_matched'
+         WHEN w.gclid IS NOT NULL AND c.gclid__c IS NULL THEN 'gclid_in_ga4_only'
+         WHEN w.gclid IS NULL AND c.gclid__c IS NOT NULL THEN 'gclid_in_sf_only'
+         WHEN w.gclid <> c.gclid__c THEN 'gclid_mismatch'
+         ELSE 'no_gclid' END AS gclid_status,
+    (epoch_us(c.created_date) // 60000000) - (w.event_timestamp // 60000000) AS time_diff_minutes
+  FROM (SELECT *, strptime(event_date, '%Y%m%d')::DATE AS w_date, transaction_id AS w_key,
+               user_pseudo_id IS NOT DISTINCT FROM 'test_user_internal' AS is_test
+        FROM staged_web WHERE transaction_id IS NOT NULL) w
+  FULL OUTER JOIN (SELECT *, created_date::DATE AS c_date, confirmation_number AS c_key
+                   FROM opportunities WHERE stage_name <> 'Cancelled') c
+  ON w.w_key = c.c_key
+)"""
+
+RECONCILE_COMPACT_SQL_BODY = """SELECT coalesce(w.transaction_id, c.confirmation_number) AS transaction_id,
+  CASE WHEN w.transaction_id IS NOT NULL AND c.confirmation_number IS NOT NULL THEN 'matched'
+       WHEN w.transaction_id IS NOT NULL THEN 'ga4_only' ELSE 'sf_only' END AS match_status,
+  CASE WHEN w.gclid IS NOT NULL AND c.gclid__c IS NOT NULL AND w.gclid = c.gclid__c THEN 'gclid_matched'
+       WHEN w.gclid IS NOT NULL AND c.gclid__c IS NULL THEN 'gclid_lost_in_sf' ELSE 'no_gclid' END AS gclid_status
+FROM (SELECT * FROM staged_web WHERE transaction_id IS NOT NULL) w
+FULL OUTER JOIN (SELECT * FROM opportunities WHERE stage_name <> 'Cancelled') c
+ON w.transaction_id = c.confirmation_number"""
+
+RECON_CTES = (PARSED_EVENTS_SQL, STAGED_WEB_SQL, RECONCILIATION_SQL)
+BUILD_RECONCILIATION_SQL = with_ctes(*RECON_CTES, body="SELECT * FROM recon")
+RECONCILE_COMPACT_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=RECONCILE_COMPACT_SQL_BODY)

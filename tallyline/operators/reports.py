@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.reconcile import RECON_CTES
 
 
 def filter_by_status(recon: DataFrame, *statuses: str) -> DataFrame:
@@ -114,3 +116,61 @@ def revenue_variance_by(recon: DataFrame, group_col: str) -> DataFrame:
     """Revenue variance of matched rows per value of ``group_col`` (NULL is its own group)."""
     grouped = filter_by_status(recon, C.MATCHED).groupBy(group_col).agg(*_revenue_columns())
     return _with_variance(grouped).orderBy(F.asc_nulls_last(group_col))
+
+
+# --- DuckDB reference statements (bodies over the ``recon`` CTE) ------------------------------
+# Percentages: DuckDB's round(x, 2) on a double rounds x * 100 half away from zero.
+MATCH_SUMMARY_SQL_BODY = """SELECT match_status, count(*) AS record_count,
+  round(count(*) * 100.0::DOUBLE / sum(count(*)) OVER (), 2) AS percentage
+FROM recon GROUP BY match_status"""
+
+MATCH_SUMMARY_EXCLUDING_TESTS_SQL_BODY = """SELECT match_status, count(*) AS record_count,
+  round(count(*) * 100.0::DOUBLE / sum(count(*)) OVER (), 2) AS percentage
+FROM recon WHERE is_test_booking IS NOT TRUE GROUP BY match_status"""
+
+CLICK_ID_SUMMARY_SQL_BODY = """SELECT gclid_status, count(*) AS record_count,
+  round(count(*) * 100.0::DOUBLE / sum(count(*)) OVER (), 2) AS percentage
+FROM recon WHERE match_status = 'matched' GROUP BY gclid_status"""
+
+WEB_ONLY_REASONS_SQL_BODY = """SELECT CASE WHEN is_test_booking THEN 'Test Booking'
+            WHEN ga4_booking_value < 100 THEN 'Low Value (Possible Fraud)'
+            ELSE 'Unknown - Needs Investigation' END AS likely_reason, count(*) AS count
+FROM recon WHERE match_status = 'ga4_only' GROUP BY 1"""
+
+CRM_ONLY_BY_SOURCE_SQL_BODY = """SELECT booking_source, count(*) AS count
+FROM recon WHERE match_status = 'sf_only' GROUP BY booking_source"""
+
+DAILY_RATES_SQL = """daily AS (
+  SELECT date, count(*) AS total_bookings, count(*) FILTER (WHERE match_status = 'matched') AS matched,
+    round(count(*) FILTER (WHERE match_status = 'matched') * 100.0::DOUBLE / count(*), 2) AS match_rate_pct
+  FROM recon GROUP BY date
+)"""
+
+DAILY_MATCH_RATE_SQL_BODY = """SELECT * FROM daily ORDER BY date DESC NULLS LAST LIMIT 10"""
+
+MATCH_RATE_ALERTS_SQL_BODY = """SELECT * FROM daily WHERE match_rate_pct < 80"""
+
+
+def revenue_sql_body(group_col: str | None) -> str:
+    """Revenue variance of matched rows, overall or per ``group_col``."""
+    select_group = f"{group_col}, " if group_col else ""
+    group_by = f"GROUP BY {group_col}" if group_col else ""
+    return f"""SELECT {select_group}web AS total_ga4_revenue, crm AS total_sf_revenue,
+  (web_dec - crm_dec)::DOUBLE AS revenue_difference,
+  CASE WHEN web <> 0 THEN round((web_dec - crm_dec)::DOUBLE / web * 100, 2) END AS diff_percentage
+FROM (SELECT {select_group}sum(ga4_booking_value::DECIMAL(18,2)) AS web_dec,
+             sum(sf_booking_value::DECIMAL(18,2)) AS crm_dec,
+             web_dec::DOUBLE AS web, crm_dec::DOUBLE AS crm
+      FROM recon WHERE match_status = 'matched' {group_by})"""
+
+
+MATCH_SUMMARY_SQL = with_ctes(*RECON_CTES, body=MATCH_SUMMARY_SQL_BODY)
+MATCH_SUMMARY_EXCLUDING_TESTS_SQL = with_ctes(*RECON_CTES, body=MATCH_SUMMARY_EXCLUDING_TESTS_SQL_BODY)
+CLICK_ID_SUMMARY_SQL = with_ctes(*RECON_CTES, body=CLICK_ID_SUMMARY_SQL_BODY)
+WEB_ONLY_REASONS_SQL = with_ctes(*RECON_CTES, body=WEB_ONLY_REASONS_SQL_BODY)
+CRM_ONLY_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=CRM_ONLY_BY_SOURCE_SQL_BODY)
+DAILY_MATCH_RATE_SQL = with_ctes(*RECON_CTES, DAILY_RATES_SQL, body=DAILY_MATCH_RATE_SQL_BODY)
+MATCH_RATE_ALERTS_SQL = with_ctes(*RECON_CTES, DAILY_RATES_SQL, body=MATCH_RATE_ALERTS_SQL_BODY)
+REVENUE_VARIANCE_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body(None))
+REVENUE_VARIANCE_BY_DAY_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body("date"))
+REVENUE_VARIANCE_BY_PROPERTY_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body("property_name"))

@@ -91,3 +91,21 @@ def bookings_to_opportunities(bookings: DataFrame, stage: str = "Confirmed") ->
         F.col("utm_source").alias("utm_source__c"),
         F.col("utm_campaign").alias("utm_campaign__c"),
     )
+
+
+# --- DuckDB reference statements -------------------------------------------------------------
+DERIVE_STAY_FACTS_SQL = """SELECT transaction_id,
+  date_diff('day', booking_datetime::DATE, check_in_date::DATE)::INTEGER AS lead_days, check_in_date,
+  check_in_date + nights * INTERVAL 1 DAY AS check_out_date, nights,
+  round(room_rate * nights, 2) AS booking_value,
+  CASE WHEN utm_source IS NOT NULL THEN utm_campaign END AS utm_campaign,
+  CASE WHEN utm_source = 'google' THEN gclid END AS gclid
+FROM true_bookings"""
+
+BOOKINGS_TO_OPPORTUNITIES_SQL = """SELECT 'OPP' || transaction_id AS opportunity_id,
+  transaction_id AS confirmation_number,
+  booking_datetime + (5 + second(booking_datetime) % 11) * INTERVAL 1 MINUTE AS created_date,
+  hotel AS property_name, check_in_date, check_out_date, nights, booking_value AS amount,
+  'Confirmed' AS stage_name, coalesce(nullif(utm_source, ''), 'direct') AS booking_source,
+  gclid AS gclid__c, utm_source AS utm_source__c, utm_campaign AS utm_campaign__c
+FROM true_bookings"""

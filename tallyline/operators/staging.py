@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.functions import columns as C
 from tallyline.functions.params import param_double, param_text, parse_event_params
+from tallyline.functions.sqltext import with_ctes
 
 PURCHASE = "purchase"
 EVENT_HEADER = ["event_date", "event_timestamp", "event_name", "user_pseudo_id"]
@@ -64,7 +65,9 @@ def dedup_purchases(staged: DataFrame) -> DataFrame:
     is reduced before the shuffle rather than sorted in one task.
     """
     kept = ["event_date", "event_timestamp", "user_pseudo_id", "booking_value", "gclid", "utm_source", "utm_campaign"]
-    order = F.struct("event_timestamp", "ingested_at", "event_params")
+    # Rows equal in all three ordering columns are interchangeable copies; the remaining
+    # columns only make the choice between such copies deterministic.
+    order = F.struct("event_timestamp", "ingested_at", "event_params", *kept)
     grouped = staged.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.min_by(F.struct(*kept), order).alias("_first"), F.count(F.lit(1)).alias("copies")
     )
@@ -113,3 +116,75 @@ def conform_opportunities(crm: DataFrame, cancelled: str = C.CANCELLED_STAGE) ->
         F.col("check_in_date").alias("c_check_in_date"),
         F.col("nights").alias("c_nights"),
     )
+
+
+# --- DuckDB reference statements ------------------------------------------------------------
+# Parameter text is tokenized into quoted strings and the text between them; single-quoted
+# strings are rewritten as JSON strings, and DuckDB's JSON reader does the rest.  A text is
+# readable when every character belongs to a token, the result is valid JSON, and it is an
+# array of objects with a text key and an object value.
+PARSED_EVENTS_SQL = r"""parsed_events AS (
+  SELECT *,
+    CASE WHEN readable THEN json_transform(_js,
+      '[{"key":"VARCHAR","value":{"string_value":"VARCHAR","double_value":"DOUBLE","int_value":"BIGINT"}}]')
+    END AS params
+  FROM (
+    SELECT *,
+      CASE WHEN length(array_to_string(_toks, '')) = length(event_params) AND json_valid(_js)
+        THEN json_type(_js) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(_js, '$[*]') AS JSON[]),
+                lambda e: coalesce(json_type(e, '$.key') = 'VARCHAR' AND json_type(e, '$.value') = 'OBJECT', false))), true)
+        ELSE false END AS readable
+    FROM (
+      SELECT *, array_to_string(list_transform(_toks, lambda t: CASE WHEN left(t, 1) = '''' THEN
+               '"' || replace(replace(substr(t, 2, length(t) - 2), '"', '\"'), '\''', '''') || '"' ELSE t END), '') AS _js
+      FROM (SELECT *, regexp_extract_all(event_params, '''(?:[^''\\]|\\.)*''|"(?:[^"\\]|\\.)*"|[^''"]+') AS _toks
+            FROM web_events)
+    )
+  )
+)"""
+
+
+def _sql_last_usable(key: str) -> str:
+    return (f"list_filter(params, lambda e: e.key = '{key}' AND "
+            f"(e.value.string_value IS NOT NULL OR e.value.double_value IS NOT NULL))[-1]")
+
+
+def _sql_text(key: str) -> str:
+    e = _sql_last_usable(key)
+    return f"coalesce(({e}).value.string_value, CAST(({e}).value.double_value AS VARCHAR))"
+
+
+def _sql_double(key: str) -> str:
+    e = _sql_last_usable(key)
+    return (f"CASE WHEN ({e}).value.string_value IS NOT NULL THEN TRY_CAST(({e}).value.string_value AS DOUBLE) "
+            f"ELSE ({e}).value.double_value END")
+
+
+STAGED_WEB_SQL = f"""staged_web AS (
+  SELECT event_date, event_timestamp, event_name, user_pseudo_id,
+    {_sql_text("transaction_id")} AS transaction_id,
+    {_sql_double("value")} AS booking_value,
+    {_sql_text("gclid")} AS gclid,
+    {_sql_text("utm_source")} AS utm_source,
+    {_sql_text("utm_campaign")} AS utm_campaign,
+    ingested_at, event_params
+  FROM parsed_events WHERE event_name = 'purchase' AND readable
+)"""
+
+STAGE_WEB_EVENTS_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body="""SELECT event_date, event_timestamp,
+  event_name, user_pseudo_id, transaction_id, booking_value, gclid, utm_source, utm_campaign FROM staged_web""")
+
+STAGE_OPPORTUNITIES_SQL = """SELECT opportunity_id, confirmation_number, created_date, property_name, check_in_date,
+  check_out_date, nights, amount, stage_name, booking_source, gclid__c, utm_source__c, utm_campaign__c,
+  last_modified_date FROM opportunities"""
+
+PURCHASE_DEDUP_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body="""SELECT transaction_id, event_date,
+  event_timestamp, user_pseudo_id, booking_value, gclid, utm_source, utm_campaign, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies FROM staged_web
+      WHERE transaction_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY event_timestamp, ingested_at, event_params, event_date NULLS FIRST,
+                                          user_pseudo_id NULLS FIRST, booking_value NULLS FIRST,
+                                          gclid NULLS FIRST, utm_source NULLS FIRST,
+                                          utm_campaign NULLS FIRST) = 1)""")

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
+from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.investigation import normalized_key
+from tallyline.operators.reconcile import RECON_CTES
+from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 
 
 def web_keys(staged_web: DataFrame) -> DataFrame:
@@ -117,3 +120,44 @@ def web_keys_not_in_truth(staged_web: DataFrame, truth: DataFrame, test_user: st
         F.count_if(F.col("user_pseudo_id") == F.lit(test_user)).alias("test_rows"),
     )
     return per_key.join(truth.select("transaction_id"), "transaction_id", "left_anti")
+
+
+# --- DuckDB reference statements (bodies over the ``staged_web``/``recon`` CTEs) --------------
+TRUTH_VALIDATION_SUMMARY_SQL_BODY = """SELECT booking_channel, count(*) AS bookings,
+  count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM staged_web)) AS on_web,
+  count(*) FILTER (WHERE transaction_id IN (SELECT confirmation_number FROM opportunities)) AS in_crm,
+  count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM recon WHERE match_status = 'matched'))
+    AS matched
+FROM true_bookings GROUP BY booking_channel"""
+
+MISSING_FROM_WEB_SQL_BODY = """SELECT transaction_id, booking_datetime, hotel, booking_value, utm_source, gclid
+FROM true_bookings t WHERE booking_channel = 'web'
+  AND NOT EXISTS (SELECT 1 FROM staged_web s WHERE s.transaction_id = t.transaction_id)"""
+
+MISSING_FROM_CRM_SQL = """SELECT transaction_id, booking_datetime, booking_channel, hotel, booking_value,
+  EXISTS (SELECT 1 FROM opportunities o
+          WHERE upper(trim(o.confirmation_number)) = upper(trim(t.transaction_id))) AS found_after_cleanup
+FROM true_bookings t
+WHERE NOT EXISTS (SELECT 1 FROM opportunities o WHERE o.confirmation_number = t.transaction_id)"""
+
+CLICK_ID_TRACE_SQL_BODY = """SELECT transaction_id, booking_datetime,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM staged_web s WHERE s.transaction_id = t.transaction_id) THEN 'not_on_web'
+       WHEN NOT EXISTS (SELECT 1 FROM staged_web s WHERE s.transaction_id = t.transaction_id
+                        AND s.gclid = t.gclid) THEN 'lost_on_web'
+       WHEN NOT EXISTS (SELECT 1 FROM opportunities o WHERE o.confirmation_number = t.transaction_id)
+         THEN 'not_in_crm'
+       WHEN NOT EXISTS (SELECT 1 FROM opportunities o WHERE o.confirmation_number = t.transaction_id
+                        AND o.gclid__c = t.gclid) THEN 'lost_in_crm'
+       ELSE 'kept' END AS trace_status
+FROM true_bookings t WHERE gclid IS NOT NULL"""
+
+WEB_KEYS_NOT_IN_TRUTH_SQL_BODY = """SELECT transaction_id, count(*) AS rows,
+  count(*) FILTER (WHERE user_pseudo_id = 'test_user_internal') AS test_rows
+FROM staged_web s WHERE transaction_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM true_bookings t WHERE t.transaction_id = s.transaction_id)
+GROUP BY transaction_id"""
+
+TRUTH_VALIDATION_SUMMARY_SQL = with_ctes(*RECON_CTES, body=TRUTH_VALIDATION_SUMMARY_SQL_BODY)
+MISSING_FROM_WEB_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=MISSING_FROM_WEB_SQL_BODY)
+CLICK_ID_TRACE_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=CLICK_ID_TRACE_SQL_BODY)
+WEB_KEYS_NOT_IN_TRUTH_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=WEB_KEYS_NOT_IN_TRUTH_SQL_BODY)
