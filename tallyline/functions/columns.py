@@ -145,3 +145,20 @@ def classify_unmatched_reason(
         .when(value < F.lit(threshold), F.lit(REASON_LOW_VALUE))
         .otherwise(F.lit(REASON_UNKNOWN))
     )
+
+
+def _as_utc(value: dt.datetime) -> dt.datetime:
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
+
+
+def instant_literal(value: dt.datetime) -> Column:
+    """A timestamp (instant) literal; a naive ``value`` is read as UTC.  Independent of the session zone."""
+    delta = _as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_wall_time_literal(value: dt.datetime) -> Column:
+    """A naive timestamp literal holding the UTC wall time of ``value`` (naive values are taken as is)."""
+    wall = _as_utc(value).replace(tzinfo=None)
+    return F.to_timestamp_ntz(F.lit(wall.strftime("%Y-%m-%d %H:%M:%S.%f")))

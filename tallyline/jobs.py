@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from tallyline.operators import crm_history, investigation, monitoring, param_profile, quality, reports
 from tallyline.operators import reshape, staging, truth
 from tallyline.operators.reconcile import reconcile, reconcile_compact
+from tallyline.plans import as_of
 from tallyline.plans.daily_run import (
     QUARANTINE, STAGED_WEB, DailyReconciliation, default_store, write_counted,
 )
+from tallyline import schemas
 from tallyline.session import tune_for_reconciliation
+from tallyline.sources import csv_io
 from tallyline.sources.tables import InputTables
 
 
@@ -300,3 +303,34 @@ def run_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_property_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _inputs(spark, data_dir)
     return quality.property_name_mismatches(t.opportunities(), t.properties())
+
+
+# --- point in time --------------------------------------------------------------------------
+
+# Default cut-offs of the point-in-time queries (UTC).
+DEFAULT_CUTOFF = dt.datetime(2026, 4, 15)
+DEFAULT_EARLIER_CUTOFF = dt.datetime(2026, 4, 8)
+
+
+def run_reconciliation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    return as_of.reconciliation_as_of(t.web_events(), t.opportunities(), t.opportunity_changes(), DEFAULT_CUTOFF)
+
+
+def run_status_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    events, snap, changes = t.web_events(), t.opportunities(), t.opportunity_changes()
+    earlier = as_of.reconciliation_as_of(events, snap, changes, DEFAULT_EARLIER_CUTOFF)
+    later = as_of.reconciliation_as_of(events, snap, changes, DEFAULT_CUTOFF)
+    return as_of.status_changes(earlier, later)
+
+
+# --- CSV export ---------------------------------------------------------------------------------
+
+def run_export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export web events and opportunities as CSV folders and read the web events back."""
+    t = _inputs(spark, data_dir)
+    store = default_store(spark)
+    csv_io.export_csv(store, t.web_events(), "export/web_events_csv")
+    csv_io.export_csv(store, t.opportunities(), "export/opportunities_csv")
+    return csv_io.read_latest_csv(spark, store, "export/web_events_csv", schemas.WEB_EVENTS)

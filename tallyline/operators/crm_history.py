@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import schemas
+from tallyline.functions import columns as C
 from tallyline.functions.sqltext import with_ctes
 
 RECORD_COLUMNS = [f.name for f in schemas.OPPORTUNITIES.fields]
@@ -57,7 +58,7 @@ def apply_opportunity_changes(snapshot: DataFrame, changes: DataFrame) -> DataFr
 
 def opportunities_as_of(snapshot: DataFrame, changes: DataFrame, as_of: dt.datetime) -> DataFrame:
     """CRM records as they stood at naive instant ``as_of`` (edits after it are ignored)."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = C.utc_wall_time_literal(as_of)
     cands = candidates(snapshot, changes).where(F.col("last_modified_date") <= cutoff)
     return current_state(cands)
 

@@ -57,10 +57,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
+    def new_version_path(self, name: str) -> str:
+        """A fresh, never used folder for the next version of ``name``."""
+        version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_dir(name)}/{version}"
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return that version read back."""
-        version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
+        path = self.new_version_path(name)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
