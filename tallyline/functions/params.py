@@ -9,7 +9,7 @@ never evaluated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.schemas import EVENT_PARAMS
@@ -18,46 +18,75 @@ from tallyline.schemas import EVENT_PARAMS
 _BLANKS = " \t\r\n"
 
 
-def parse_event_params(text: Column) -> Column:
-    """Array of parameter entries, or NULL when the text is not a readable list.
+def readable_params(text: Column, parsed: Column) -> Column:
+    """``parsed`` when ``text`` is a readable list, else NULL.
 
     Readable means: a list (``[...]``, possibly empty) whose every element is an object with a
     key and an object value.  ``from_json`` alone is too lenient for this: it wraps a lone
     object into a one-element array and nulls out a non-object value, so both are checked.
     """
-    parsed = F.from_json(text, EVENT_PARAMS)
     trimmed = F.btrim(text, F.lit(_BLANKS))
     is_list = trimmed.startswith("[") & trimmed.endswith("]")
     entries_ok = F.forall(parsed, lambda e: e["key"].isNotNull() & e["value"].isNotNull())
     return F.when(is_list & entries_ok, parsed)
 
 
+def parse_event_params(text: Column) -> Column:
+    """Array of parameter entries, or NULL when the text is not a readable list.
+
+    As a single column expression this evaluates ``from_json`` twice; DataFrame code should
+    use ``with_parsed_params``, which parses each row once.
+    """
+    return readable_params(text, F.from_json(text, EVENT_PARAMS))
+
+
+def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params") -> DataFrame:
+    """Add the parsed parameters of ``text_col`` (NULL when unreadable), parsing each row once.
+
+    The JSON parse is produced by a generator (``inline`` of a one-element array).  The
+    optimizer can push a filter through a projection by copying the projected expression into
+    it, which would parse the text a second time; it cannot push a filter on a generator's
+    output below the generator, so the parse stays single however the result is filtered.
+    """
+    raw = F.struct(F.from_json(F.col(text_col), EVENT_PARAMS).alias("_raw_params"))
+    generated = df.select("*", F.inline(F.array(raw)))
+    return generated.withColumn(params_col, readable_params(F.col(text_col), F.col("_raw_params"))).drop(
+        "_raw_params"
+    )
+
+
 def is_readable(params: Column) -> Column:
     """True when the parsed parameters are a readable list (see ``parse_event_params``)."""
     return params.isNotNull()
 
 
-def _last_usable(params: Column, key: str) -> Column:
-    """The last entry with ``key`` holding a string or double value; int-only entries are skipped."""
-    usable = F.filter(
+def _usable_with_key(params: Column, key: str) -> Column:
+    """Entries with ``key`` holding a string or double value, in list order; int-only entries are skipped."""
+    return F.filter(
         params,
         lambda e: (e["key"] == F.lit(key))
         & (e["value"]["string_value"].isNotNull() | e["value"]["double_value"].isNotNull()),
     )
-    return F.try_element_at(usable, F.lit(-1))
 
 
 def param_text(params: Column, key: str) -> Column:
-    """Text of parameter ``key``: its string value, else its double value as text; NULL if absent."""
-    entry = _last_usable(params, key)
-    return F.coalesce(entry["value"]["string_value"], entry["value"]["double_value"].cast("string"))
+    """Text of parameter ``key`` from its last usable entry: the string value, else the double as text."""
+    texts = F.transform(
+        _usable_with_key(params, key),
+        lambda e: F.coalesce(e["value"]["string_value"], e["value"]["double_value"].cast("string")),
+    )
+    return F.try_element_at(texts, F.lit(-1))
 
 
 def param_double(params: Column, key: str) -> Column:
-    """Number of parameter ``key``: numeric text is parsed, other text gives NULL."""
-    entry = _last_usable(params, key)
-    text = entry["value"]["string_value"]
-    return F.when(text.isNotNull(), text.try_cast("double")).otherwise(entry["value"]["double_value"])
+    """Number of parameter ``key`` from its last usable entry: numeric text is parsed, other text gives NULL."""
+    numbers = F.transform(
+        _usable_with_key(params, key),
+        lambda e: F.when(
+            e["value"]["string_value"].isNotNull(), e["value"]["string_value"].try_cast("double")
+        ).otherwise(e["value"]["double_value"]),
+    )
+    return F.try_element_at(numbers, F.lit(-1))
 
 
 def has_param(params: Column, key: str) -> Column:

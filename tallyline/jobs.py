@@ -18,7 +18,7 @@ from tallyline.operators import reshape, staging, truth
 from tallyline.operators.reconcile import reconcile, reconcile_compact
 from tallyline.plans import as_of
 from tallyline.plans.daily_run import (
-    QUARANTINE, STAGED_WEB, DailyReconciliation, default_store, write_counted,
+    DailyReconciliation, default_store, write_counted,
 )
 from tallyline import schemas
 from tallyline.session import tune_for_reconciliation
@@ -33,8 +33,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
 
 def staged_web_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the readable purchase events once and return the committed staged table."""
-    t = _inputs(spark, data_dir)
-    return write_counted(default_store(spark), staging.stage_web_purchases(t.web_events()), STAGED_WEB)
+    return DailyReconciliation(spark, data_dir).stage_web_events()
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

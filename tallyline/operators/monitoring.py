@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
-from tallyline.functions.params import param_text, parse_event_params
+from tallyline.functions.params import param_text, with_parsed_params
 from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.reconcile import RECON_CTES
 from tallyline.operators.reports import filter_by_status
@@ -146,15 +146,19 @@ def click_id_population_rate(staged_web: DataFrame, opportunities: DataFrame) ->
 def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.01, purchase: str = "purchase") -> DataFrame:
     """Approximate distinct browsers (all events) and purchase keys per event date.
 
-    Only purchase rows have their parameter text parsed.
+    Two aggregations, each reading only the columns it needs: browsers over all rows without
+    any parsing, keys over purchase rows (parameter text parsed once).  Their one-row-per-date
+    results are then joined.
     """
-    key = F.when(
-        F.col("event_name") == F.lit(purchase),
-        param_text(parse_event_params(F.col("event_params")), "transaction_id"),
+    users = events.groupBy("event_date").agg(F.approx_count_distinct("user_pseudo_id", rsd).alias("users"))
+    purchases = with_parsed_params(
+        events.where(F.col("event_name") == F.lit(purchase)).select("event_date", "event_params")
     )
-    return events.groupBy("event_date").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
-        F.approx_count_distinct(key, rsd).alias("purchase_keys"),
+    keys = purchases.groupBy("event_date").agg(
+        F.approx_count_distinct(param_text(F.col("params"), "transaction_id"), rsd).alias("purchase_keys")
+    )
+    return users.join(keys, "event_date", "left").select(
+        "event_date", "users", F.coalesce(F.col("purchase_keys"), F.lit(0)).alias("purchase_keys")
     ).orderBy("event_date")
 
 

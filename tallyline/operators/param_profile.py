@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.params import parse_event_params
+from tallyline.functions.params import with_parsed_params
 from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.staging import PARSED_EVENTS_SQL
 
@@ -14,7 +14,7 @@ HEADER = ["event_date", "event_timestamp", "event_name", "user_pseudo_id"]
 
 def event_param_entries(events: DataFrame) -> DataFrame:
     """One row per parameter entry of every readable event, in list order (position from 1)."""
-    parsed = events.select(*HEADER, parse_event_params(F.col("event_params")).alias("params"))
+    parsed = with_parsed_params(events.select(*HEADER, "event_params"))
     exploded = parsed.select(*HEADER, F.posexplode("params").alias("pos", "entry"))
     return exploded.select(
         *HEADER,
@@ -33,7 +33,7 @@ def event_param_key_profile(events: DataFrame) -> DataFrame:
     first position of the key in that list adds to ``events``.  No row id or distinct count is
     needed, so the aggregation is a plain partial/final hash aggregate.
     """
-    parsed = events.select("event_name", parse_event_params(F.col("event_params")).alias("params"))
+    parsed = with_parsed_params(events.select("event_name", "event_params"))
     exploded = parsed.select(
         "event_name",
         F.transform("params", lambda e: e["key"]).alias("keys"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.functions import columns as C
-from tallyline.functions.params import has_param, param_text, parse_event_params
+from tallyline.functions.params import has_param, param_text, with_parsed_params
 from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 
@@ -63,8 +63,8 @@ def quality_summary(staged_web: DataFrame, opportunities: DataFrame, test_user:
 
 def click_id_coverage(events: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Events with a ``gclid`` parameter (any event type, readable text only) and CRM rows with a click id."""
-    web = events.agg(
-        F.count_if(has_param(parse_event_params(F.col("event_params")), "gclid")).alias("events_with_gclid"),
+    web = with_parsed_params(events.select("event_params")).agg(
+        F.count_if(has_param(F.col("params"), "gclid")).alias("events_with_gclid"),
         F.count(F.lit(1)).alias("events_total"),
     )
     crm = opportunities.agg(
@@ -142,8 +142,8 @@ def late_event_counts(events: DataFrame) -> DataFrame:
 
 def parsed_purchase_quality_rows(purchases: DataFrame) -> DataFrame:
     """Purchase rows with the columns the quality trend needs (readable flag, key, user)."""
-    params = parse_event_params(F.col("event_params"))
-    return purchases.select(
+    params = F.col("params")
+    return with_parsed_params(purchases.select("event_date", "user_pseudo_id", "event_params")).select(
         "event_date",
         "user_pseudo_id",
         params.isNotNull().alias("readable"),
@@ -180,7 +180,7 @@ def daily_quality_trend(events: DataFrame, event_name: str = "purchase") -> Data
 def unreadable_events(events: DataFrame) -> DataFrame:
     """Events whose parameter text is not a readable list, all six columns unchanged."""
     cols = [f.name for f in schemas.WEB_EVENTS.fields]
-    return events.where(parse_event_params(F.col("event_params")).isNull()).select(*cols)
+    return with_parsed_params(events).where(F.col("params").isNull()).select(*cols)
 
 
 def folded_name(col: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.functions import columns as C
-from tallyline.functions.params import param_double, param_text, parse_event_params
+from tallyline.functions import params as params_fn
+from tallyline.functions.params import param_double, param_text
 from tallyline.functions.sqltext import with_ctes
 
 PURCHASE = "purchase"
@@ -20,8 +21,8 @@ FLATTENED_KEYS = ["transaction_id", "gclid", "utm_source", "utm_campaign"]
 
 
 def with_parsed_params(events: DataFrame, params_col: str = "params") -> DataFrame:
-    """Add the parsed parameter array (NULL for unreadable text) next to the raw columns."""
-    return events.withColumn(params_col, parse_event_params(F.col("event_params")))
+    """Add the parsed parameter array (NULL for unreadable text) next to the raw columns; one parse per row."""
+    return params_fn.with_parsed_params(events, "event_params", params_col)
 
 
 def flatten_event_params(parsed: DataFrame, params_col: str = "params", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -74,6 +75,49 @@ def dedup_purchases(staged: DataFrame) -> DataFrame:
     return grouped.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in kept], "copies")
 
 
+STAGED_PART = "staged"
+QUARANTINED_PART = "quarantined"
+
+
+def stage_and_quarantine(events: DataFrame, event_name: str = PURCHASE) -> DataFrame:
+    """Purchase rows parsed once, each marked for staging or for quarantine in ``_part``.
+
+    Staged rows carry the flat columns; quarantined rows also keep their raw parameter text
+    and arrival time (``_raw_*``).  Writing this frame partitioned by ``_part`` stores both
+    tables with one scan and one parse; ``staged_rows`` and ``quarantined_rows`` read them back.
+    """
+    parsed = with_parsed_params(purchase_events(events, event_name))
+    p = F.col("params")
+    readable = p.isNotNull()
+    return parsed.select(
+        F.when(readable, F.lit(STAGED_PART)).otherwise(F.lit(QUARANTINED_PART)).alias("_part"),
+        *EVENT_HEADER,
+        param_text(p, "transaction_id").alias("transaction_id"),
+        param_double(p, "value").alias("booking_value"),
+        param_text(p, "gclid").alias("gclid"),
+        param_text(p, "utm_source").alias("utm_source"),
+        param_text(p, "utm_campaign").alias("utm_campaign"),
+        F.when(~readable, F.col("event_params")).alias("_raw_event_params"),
+        F.when(~readable, F.col("ingested_at")).alias("_raw_ingested_at"),
+    )
+
+
+def staged_rows(marked: DataFrame) -> DataFrame:
+    """The staged purchase rows of a ``stage_and_quarantine`` result."""
+    return marked.where(F.col("_part") == F.lit(STAGED_PART)).select(
+        *[f.name for f in schemas.STAGED_WEB_PURCHASES.fields]
+    )
+
+
+def quarantined_rows(marked: DataFrame) -> DataFrame:
+    """The quarantined purchase rows of a ``stage_and_quarantine`` result, raw columns unchanged."""
+    return marked.where(F.col("_part") == F.lit(QUARANTINED_PART)).select(
+        *EVENT_HEADER,
+        F.col("_raw_event_params").alias("event_params"),
+        F.col("_raw_ingested_at").alias("ingested_at"),
+    )
+
+
 def quarantine_unreadable(events: DataFrame) -> DataFrame:
     """Rows whose parameter text is not a readable list, with all raw columns unchanged."""
     cols = [f.name for f in schemas.WEB_EVENTS.fields]

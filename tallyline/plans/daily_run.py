@@ -10,6 +10,7 @@ a lost executor only recomputes the step it was running.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,25 @@ class DailyReconciliation:
         self.row_counts: dict[str, int] = {}
 
     def stage_web_events(self) -> DataFrame:
-        """Stage readable purchase events and quarantine unreadable ones with their raw text."""
-        events = self.inputs.web_events()
-        purchases = staging.purchase_events(events)
-        write_counted(self.store, staging.quarantine_unreadable(purchases), QUARANTINE, self.row_counts)
-        return write_counted(self.store, staging.stage_web_purchases(events), STAGED_WEB, self.row_counts)
+        """Stage readable purchase events and quarantine unreadable ones with their raw text.
+
+        Both land in one committed write partitioned by destination, so the export is scanned
+        and parsed once; the two tables are its two partitions.
+        """
+        marked = staging.stage_and_quarantine(self.inputs.web_events())
+        obs = Observation("web_staging")
+        observed = marked.observe(
+            obs,
+            F.count_if(F.col("_part") == F.lit(staging.STAGED_PART)).alias("staged"),
+            F.count_if(F.col("_part") == F.lit(staging.QUARANTINED_PART)).alias("quarantined"),
+        )
+        stored = self.store.write(observed, STAGED_WEB, partition_by=["_part"])
+        counts = obs.get
+        log.info("stored %s: %d rows staged, %d quarantined", STAGED_WEB, counts["staged"], counts["quarantined"])
+        self.row_counts[STAGED_WEB] = counts["staged"]
+        self.row_counts[QUARANTINE] = counts["quarantined"]
+        self.quarantine = staging.quarantined_rows(stored)
+        return staging.staged_rows(stored)
 
     def stage_opportunities(self) -> DataFrame:
         """Stage CRM rows unchanged (the declared schema is checked when the input is read)."""
@@ -117,11 +132,18 @@ class DailyReconciliation:
         return write_counted(self.store, reconcile(staged_web, staged_crm), RECONCILIATION, self.row_counts)
 
     def write_reports(self, recon: DataFrame) -> DataFrame:
-        """Store each report as its own table (in its row order) and return them in long form."""
-        stored = {
-            name: write_counted(self.store, df, f"reports/{name}", single_file=True)
-            for name, df in compute_reports(recon).items()
-        }
+        """Store each report as its own table (in its row order) and return them in long form.
+
+        The six reports are independent small jobs over the same table, so they are submitted
+        from a thread pool and run concurrently on the cluster.
+        """
+        computed = compute_reports(recon)
+        with ThreadPoolExecutor(max_workers=len(computed)) as pool:
+            futures = {
+                name: pool.submit(write_counted, self.store, df, f"reports/{name}", None, True)
+                for name, df in computed.items()
+            }
+            stored = {name: f.result() for name, f in futures.items()}
         combined = None
         for name, df in stored.items():
             part = long_form(name, df)

@@ -31,6 +31,18 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, name:
     return check_schema(spark.read.parquet(path), declared, name)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    Parquet splits by row group, so a small file written as one row group is read by a
+    single task, and CPU-heavy steps after it (parameter parsing) would run on one core.  A
+    round-robin repartition fixes that for such inputs.  A large input already has far more
+    partitions than cores and is returned untouched, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class InputTables:
     """The raw tables of one data folder, each read lazily with its declared schema."""
 
@@ -45,7 +57,7 @@ class InputTables:
         return read_declared(self.spark, self.path(name), declared, name)
 
     def web_events(self) -> DataFrame:
-        return self._read("web_events", schemas.WEB_EVENTS)
+        return spread_small_scan(self._read("web_events", schemas.WEB_EVENTS))
 
     def opportunities(self) -> DataFrame:
         return self._read("opportunities", schemas.OPPORTUNITIES)
