@@ -333,3 +333,17 @@ def run_export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_io.export_csv(store, t.web_events(), "export/web_events_csv")
     csv_io.export_csv(store, t.opportunities(), "export/opportunities_csv")
     return csv_io.read_latest_csv(spark, store, "export/web_events_csv", schemas.WEB_EVENTS)
+
+
+def run_incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch-by-batch reconciliation kept under a state folder of its own per data folder."""
+    import hashlib
+
+    from tallyline.plans.incremental import IncrementalReconciliation
+    from tallyline.sources.store import TableStore
+
+    t = _inputs(spark, data_dir)
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    store = TableStore(spark, f"{default_store(spark).root}/incremental/{tag}")
+    job = IncrementalReconciliation(spark, store)
+    return job.run(t.web_events(), t.opportunities(), t.opportunity_changes())

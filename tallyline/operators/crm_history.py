@@ -44,11 +44,28 @@ def precedence() -> Column:
     )
 
 
+CANDIDATE_COLUMNS = RECORD_COLUMNS + ["_from_changes", "change_id", "is_deleted"]
+
+
+def latest_candidates(cands: DataFrame) -> DataFrame:
+    """The winning candidate of each record, deletions included, with its precedence columns.
+
+    Kept as state by incremental jobs: a deletion stays as a tombstone, so an older edit
+    delivered after it cannot bring the record back.
+    """
+    payload = F.struct(*CANDIDATE_COLUMNS)
+    latest = cands.groupBy("opportunity_id").agg(F.max_by(payload, precedence()).alias("_cur"))
+    return latest.select(*[F.col(f"_cur.{c}").alias(c) for c in CANDIDATE_COLUMNS])
+
+
+def live_records(latest: DataFrame) -> DataFrame:
+    """Records of a ``latest_candidates`` result that are not deleted, with the 14 record columns."""
+    return latest.where(~F.col("is_deleted")).select(*RECORD_COLUMNS)
+
+
 def current_state(cands: DataFrame) -> DataFrame:
     """One row per record that is not deleted in its current candidate, with the 14 record columns."""
-    payload = F.struct(*RECORD_COLUMNS, F.col("is_deleted"))
-    latest = cands.groupBy("opportunity_id").agg(F.max_by(payload, precedence()).alias("_cur"))
-    return latest.where(~F.col("_cur.is_deleted")).select(*[F.col(f"_cur.{c}").alias(c) for c in RECORD_COLUMNS])
+    return live_records(latest_candidates(cands))
 
 
 def apply_opportunity_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
