@@ -139,3 +139,32 @@ ON w.transaction_id = c.confirmation_number"""
 RECON_CTES = (PARSED_EVENTS_SQL, STAGED_WEB_SQL, RECONCILIATION_SQL)
 BUILD_RECONCILIATION_SQL = with_ctes(*RECON_CTES, body="SELECT * FROM recon")
 RECONCILE_COMPACT_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=RECONCILE_COMPACT_SQL_BODY)
+
+
+def match_pairs_within(web: DataFrame, crm: DataFrame, wait_micros: int) -> DataFrame:
+    """Like ``match_pairs``, but a web and a CRM row pair up only when the CRM creation time
+    lies within ``wait_micros`` of the web event instant (either order); rows without an
+    in-bound partner appear once each, unmatched.
+    """
+    crm_keyed = crm.where(F.col("c_key").isNotNull()).withColumn(
+        "_c_micros", C.epoch_micros_of_utc_wall_time(F.col("c_created"))
+    )
+    in_bound = (F.col("w_key") == F.col("c_key")) & (
+        F.abs(F.col("_c_micros") - F.col("w_micros")) <= F.lit(wait_micros)
+    )
+    matched = web.join(crm_keyed, in_bound, "inner").select(*WEB_COLUMNS, *CRM_COLUMNS)
+    web_only = web.join(crm_keyed.select("c_key", "_c_micros"), in_bound, "left_anti").select(
+        *WEB_COLUMNS, *_null_side(crm, CRM_COLUMNS)
+    )
+    crm_only = crm_keyed.join(web.select("w_key", "w_micros"), in_bound, "left_anti").select(
+        *_null_side(web, WEB_COLUMNS), *CRM_COLUMNS
+    )
+    crm_unkeyed = crm.where(F.col("c_key").isNull()).select(*_null_side(web, WEB_COLUMNS), *CRM_COLUMNS)
+    return matched.unionByName(web_only).unionByName(crm_only).unionByName(crm_unkeyed)
+
+
+def reconcile_within(staged_web: DataFrame, opportunities: DataFrame, wait_micros: int) -> DataFrame:
+    """Reconciliation table where pairs must lie within a bounded wait of each other."""
+    return reconciliation_columns(
+        match_pairs_within(conform_events(staged_web), conform_opportunities(opportunities), wait_micros)
+    )

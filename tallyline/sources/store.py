@@ -71,6 +71,19 @@ class TableStore:
         writer.save(path)
         return self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
 
+    def child_tables(self, prefix: str) -> list[str]:
+        """Names of the tables directly under ``prefix`` that have a committed version."""
+        fs, hpath = self._fs_and_path(self.table_dir(prefix))
+        if not fs.exists(hpath):
+            return []
+        names = []
+        for status in fs.listStatus(hpath):
+            if status.isDirectory():
+                name = f"{prefix}/{status.getPath().getName()}"
+                if self.exists(name):
+                    names.append(name)
+        return sorted(names)
+
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)
         if path is None:
