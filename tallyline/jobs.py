@@ -347,3 +347,11 @@ def run_incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     store = TableStore(spark, f"{default_store(spark).root}/incremental/{tag}")
     job = IncrementalReconciliation(spark, store)
     return job.run(t.web_events(), t.opportunities(), t.opportunity_changes())
+
+
+def run_crm_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival chance of every keyed web booking, from a model fitted on the earlier dates."""
+    from tallyline.operators import arrival_model
+
+    t = _inputs(spark, data_dir)
+    return arrival_model.crm_arrival_model(staged_web_purchases(spark, data_dir), t.opportunities(), t.true_bookings())

@@ -62,13 +62,16 @@ def stage_web_purchases(events: DataFrame, event_name: str = PURCHASE, keep_inge
 def dedup_purchases(staged: DataFrame) -> DataFrame:
     """One row per transaction id: the first event (by time, then arrival, then text) and its copy count.
 
+    Arrival time and raw text only break ties when ``staged`` carries them.
+
     ``min_by`` is an aggregate with a map-side partial step, so a key sent thousands of times
     is reduced before the shuffle rather than sorted in one task.
     """
     kept = ["event_date", "event_timestamp", "user_pseudo_id", "booking_value", "gclid", "utm_source", "utm_campaign"]
     # Rows equal in all three ordering columns are interchangeable copies; the remaining
     # columns only make the choice between such copies deterministic.
-    order = F.struct("event_timestamp", "ingested_at", "event_params", *kept)
+    ordering = [c for c in ("event_timestamp", "ingested_at", "event_params") if c in staged.columns]
+    order = F.struct(*ordering, *kept)
     grouped = staged.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.min_by(F.struct(*kept), order).alias("_first"), F.count(F.lit(1)).alias("copies")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import quality, reports, staging
@@ -46,13 +46,13 @@ def default_store(spark: SparkSession) -> TableStore:
 
 def write_counted(store: TableStore, df: DataFrame, name: str, row_counts: dict[str, int] | None = None,
                   single_file: bool = False) -> DataFrame:
-    """Write ``df`` as table ``name`` and record its row count, observed during the write itself."""
-    obs = Observation(name.replace("/", "_"))
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        observed = observed.coalesce(1)
-    stored = store.write(observed, name)
-    rows = obs.get["rows"]
+    """Write ``df`` as table ``name`` and record its row count.
+
+    The count is taken from the committed files, which Parquet answers from file footers, so
+    it costs no second pass over the data.
+    """
+    stored = store.write(df.coalesce(1) if single_file else df, name)
+    rows = stored.count()
     log.info("stored %s: %d rows", name, rows)
     if row_counts is not None:
         row_counts[name] = rows
@@ -99,18 +99,14 @@ class DailyReconciliation:
         Both land in one committed write partitioned by destination, so the export is scanned
         and parsed once; the two tables are its two partitions.
         """
-        marked = staging.stage_and_quarantine(self.inputs.web_events())
-        obs = Observation("web_staging")
-        observed = marked.observe(
-            obs,
-            F.count_if(F.col("_part") == F.lit(staging.STAGED_PART)).alias("staged"),
-            F.count_if(F.col("_part") == F.lit(staging.QUARANTINED_PART)).alias("quarantined"),
-        )
-        stored = self.store.write(observed, STAGED_WEB, partition_by=["_part"])
-        counts = obs.get
-        log.info("stored %s: %d rows staged, %d quarantined", STAGED_WEB, counts["staged"], counts["quarantined"])
-        self.row_counts[STAGED_WEB] = counts["staged"]
-        self.row_counts[QUARANTINE] = counts["quarantined"]
+        stored = self.store.write(staging.stage_and_quarantine(self.inputs.web_events()), STAGED_WEB,
+                                  partition_by=["_part"])
+        counts = {r["_part"]: r["count"] for r in stored.groupBy("_part").count().collect()}
+        staged_n = counts.get(staging.STAGED_PART, 0)
+        quarantined_n = counts.get(staging.QUARANTINED_PART, 0)
+        log.info("stored %s: %d rows staged, %d quarantined", STAGED_WEB, staged_n, quarantined_n)
+        self.row_counts[STAGED_WEB] = staged_n
+        self.row_counts[QUARANTINE] = quarantined_n
         self.quarantine = staging.quarantined_rows(stored)
         return staging.staged_rows(stored)
 
