@@ -355,3 +355,8 @@ def run_crm_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _inputs(spark, data_dir)
     return arrival_model.crm_arrival_model(staged_web_purchases(spark, data_dir), t.opportunities(), t.true_bookings())
+
+
+def run_revenue_variance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web versus CRM revenue of matched bookings per CRM booking source."""
+    return reports.revenue_variance_by(reconciliation(spark, data_dir), "booking_source")

@@ -174,3 +174,4 @@ MATCH_RATE_ALERTS_SQL = with_ctes(*RECON_CTES, DAILY_RATES_SQL, body=MATCH_RATE_
 REVENUE_VARIANCE_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body(None))
 REVENUE_VARIANCE_BY_DAY_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body("date"))
 REVENUE_VARIANCE_BY_PROPERTY_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body("property_name"))
+REVENUE_VARIANCE_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=revenue_sql_body("booking_source"))

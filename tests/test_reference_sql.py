@@ -60,6 +60,7 @@ CHECKED = {
     "gclid_status_by_source": (jobs.run_gclid_status_by_source, monitoring.GCLID_STATUS_BY_SOURCE_SQL),
     "revenue_variance_by_day": (jobs.run_revenue_variance_by_day, reports.REVENUE_VARIANCE_BY_DAY_SQL),
     "revenue_variance_by_property": (jobs.run_revenue_variance_by_property, reports.REVENUE_VARIANCE_BY_PROPERTY_SQL),
+    "revenue_variance_by_source": (jobs.run_revenue_variance_by_source, reports.REVENUE_VARIANCE_BY_SOURCE_SQL),
     "amount_mismatches": (jobs.run_amount_mismatches, investigation.AMOUNT_MISMATCHES_SQL),
     "near_key_matches": (jobs.run_near_key_matches, investigation.NEAR_KEY_MATCHES_SQL),
     "sync_lag_distribution": (jobs.run_sync_lag_distribution, monitoring.SYNC_LAG_DISTRIBUTION_SQL),
