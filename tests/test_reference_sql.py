@@ -99,3 +99,20 @@ def test_against_reference_sql_on_odd_rows(spark, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables next to the scale-factor folders")
     _compare(spark, odd, name)
+
+
+@pytest.mark.parametrize("hot_pairs", [1, 4])
+def test_hot_key_split_gives_the_same_match(spark, sf001, hot_pairs):
+    """With a tiny threshold many keys take the salted or one-sided path; the result must not change."""
+    from tallyline.operators.reconcile import conform_events, conform_opportunities, find_hot_keys
+    from tallyline.operators.reconcile import reconcile as reconcile_fn
+    from tallyline.operators.staging import stage_web_purchases
+    from tallyline.sources.tables import InputTables
+
+    t = InputTables(spark, sf001)
+    staged = stage_web_purchases(t.web_events())
+    hot = find_hot_keys(conform_events(staged), conform_opportunities(t.opportunities()), hot_pairs)
+    assert hot
+    df = reconcile_fn(staged, t.opportunities(), hot_pairs=hot_pairs, salt_buckets=3)
+    cols, expected = duck_rows(duckdb_over(sf001), reconcile.BUILD_RECONCILIATION_SQL)
+    assert multiset_diff(spark_rows(df), expected) == ([], [])
