@@ -360,3 +360,9 @@ def run_crm_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revenue_variance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web versus CRM revenue of matched bookings per CRM booking source."""
     return reports.revenue_variance_by(reconciliation(spark, data_dir), "booking_source")
+
+
+# Reference statements of the point-in-time jobs at their default cut-offs.
+OPPORTUNITIES_AS_OF_SQL = crm_history.opportunities_as_of_sql(DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
+RECONCILIATION_AS_OF_SQL = as_of.reconciliation_as_of_sql(DEFAULT_CUTOFF)
+STATUS_CHANGES_BETWEEN_RUNS_SQL = as_of.status_changes_sql(DEFAULT_EARLIER_CUTOFF, DEFAULT_CUTOFF)

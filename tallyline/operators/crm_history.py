@@ -134,3 +134,8 @@ STAGE_TRANSITIONS_SQL_BODY = """SELECT from_stage, to_stage, count(*) AS transit
 
 APPLY_OPPORTUNITY_CHANGES_SQL = with_ctes(CANDIDATES_SQL, body=current_state_sql_body())
 STAGE_TRANSITIONS_SQL = with_ctes(CANDIDATES_SQL, body=STAGE_TRANSITIONS_SQL_BODY)
+
+
+def opportunities_as_of_sql(as_of_literal: str) -> str:
+    """Reference statement of the CRM state at a naive instant given as ``YYYY-MM-DD HH:MM:SS``."""
+    return with_ctes(CANDIDATES_SQL, body=current_state_sql_body(as_of_literal))

@@ -198,6 +198,11 @@ FROM (SELECT * FROM staged_web WHERE transaction_id IS NOT NULL) w
 FULL OUTER JOIN (SELECT * FROM opportunities WHERE stage_name <> 'Cancelled') c
 ON w.transaction_id = c.confirmation_number"""
 
+def reconciliation_sql(crm_source: str = "opportunities") -> str:
+    """The ``recon`` CTE with CRM rows taken from the table or CTE named ``crm_source``."""
+    return RECONCILIATION_SQL.replace("FROM opportunities WHERE stage_name", f"FROM {crm_source} WHERE stage_name")
+
+
 RECON_CTES = (PARSED_EVENTS_SQL, STAGED_WEB_SQL, RECONCILIATION_SQL)
 BUILD_RECONCILIATION_SQL = with_ctes(*RECON_CTES, body="SELECT * FROM recon")
 RECONCILE_COMPACT_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=RECONCILE_COMPACT_SQL_BODY)

@@ -192,6 +192,11 @@ PARSED_EVENTS_SQL = r"""parsed_events AS (
 )"""
 
 
+def parsed_events_sql(source: str = "web_events") -> str:
+    """The ``parsed_events`` CTE over the event table or CTE named ``source``."""
+    return PARSED_EVENTS_SQL.replace("FROM web_events)", f"FROM {source})")
+
+
 def _sql_last_usable(key: str) -> str:
     return (f"list_filter(params, lambda e: e.key = '{key}' AND "
             f"(e.value.string_value IS NOT NULL OR e.value.double_value IS NOT NULL))[-1]")

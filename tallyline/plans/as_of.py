@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
 from tallyline.operators import staging
-from tallyline.operators.crm_history import opportunities_as_of
-from tallyline.operators.reconcile import reconcile
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.crm_history import CANDIDATES_SQL, current_state_sql_body, opportunities_as_of
+from tallyline.operators.staging import STAGED_WEB_SQL, parsed_events_sql
+from tallyline.operators.reconcile import reconcile, reconciliation_sql
 
 ABSENT = "absent"
 
@@ -62,3 +64,37 @@ def status_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return both.groupBy("status_t1", "status_t2").agg(F.count(F.lit(1)).alias("keys")).orderBy(
         F.desc("keys"), "status_t1", "status_t2"
     )
+
+
+# --- DuckDB reference statements -------------------------------------------------------------
+def reconciliation_as_of_sql(cutoff: dt.datetime) -> str:
+    """Reference statement of ``reconciliation_as_of`` at a UTC cut-off."""
+    return with_ctes(CANDIDATES_SQL, *_as_of_ctes(cutoff, "run"), body="SELECT * FROM recon_run")
+
+
+def _as_of_ctes(cutoff: dt.datetime, tag: str) -> list[str]:
+    wall = cutoff.replace(tzinfo=None) if cutoff.tzinfo is None else cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    literal = wall.strftime("%Y-%m-%d %H:%M:%S")
+    arrived = f"arrived_{tag} AS (SELECT * FROM web_events WHERE ingested_at <= TIMESTAMPTZ '{literal}+00:00')"
+    crm = f"crm_{tag} AS ({current_state_sql_body(literal)})"
+    parsed = parsed_events_sql(f"arrived_{tag}").replace("parsed_events AS (", f"parsed_{tag} AS (", 1)
+    staged = STAGED_WEB_SQL.replace("staged_web AS (", f"staged_{tag} AS (", 1).replace(
+        "FROM parsed_events WHERE", f"FROM parsed_{tag} WHERE")
+    recon = reconciliation_sql(f"crm_{tag}").replace("recon AS (", f"recon_{tag} AS (", 1).replace(
+        "FROM staged_web WHERE", f"FROM staged_{tag} WHERE")
+    return [arrived, crm, parsed, staged, recon]
+
+
+def status_changes_sql(earlier: dt.datetime, later: dt.datetime) -> str:
+    """Reference statement of ``status_changes`` between two cut-offs."""
+    statuses = """SELECT transaction_id,
+      CASE WHEN bool_or(match_status = 'matched') THEN 'matched'
+           WHEN bool_or(match_status = 'ga4_only') THEN 'ga4_only'
+           WHEN bool_or(match_status = 'sf_only') THEN 'sf_only' ELSE 'absent' END AS status
+    FROM {recon} WHERE transaction_id IS NOT NULL GROUP BY transaction_id"""
+    body = f"""SELECT coalesce(a.status, 'absent') AS status_t1, coalesce(b.status, 'absent') AS status_t2,
+  count(*) AS keys
+FROM ({statuses.format(recon="recon_t1")}) a
+FULL OUTER JOIN ({statuses.format(recon="recon_t2")}) b ON a.transaction_id = b.transaction_id
+GROUP BY 1, 2"""
+    return with_ctes(CANDIDATES_SQL, *_as_of_ctes(earlier, "t1"), *_as_of_ctes(later, "t2"), body=body)

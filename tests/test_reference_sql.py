@@ -68,6 +68,9 @@ CHECKED = {
     "property_name_mismatches": (jobs.run_property_name_mismatches, quality.PROPERTY_NAME_MISMATCHES_SQL),
     "heavy_purchasers": (jobs.run_heavy_purchasers, monitoring.HEAVY_PURCHASERS_SQL),
     "web_keys_not_in_truth": (jobs.run_web_keys_not_in_truth, truth.WEB_KEYS_NOT_IN_TRUTH_SQL),
+    "opportunities_as_of": (jobs.run_opportunities_as_of, jobs.OPPORTUNITIES_AS_OF_SQL),
+    "reconciliation_as_of": (jobs.run_reconciliation_as_of, jobs.RECONCILIATION_AS_OF_SQL),
+    "status_changes_between_runs": (jobs.run_status_changes_between_runs, jobs.STATUS_CHANGES_BETWEEN_RUNS_SQL),
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; check the core queries there too.
