@@ -40,7 +40,8 @@ def parse_event_params(text: Column) -> Column:
     return readable_params(text, F.from_json(text, EVENT_PARAMS))
 
 
-def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params") -> DataFrame:
+def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params",
+                       only_when: Column | None = None) -> DataFrame:
     """Add the parsed parameters of ``text_col`` (NULL when unreadable), parsing each row once.
 
     The JSON parse is produced by a generator (``inline`` of a one-element array).  The

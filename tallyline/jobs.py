@@ -31,15 +31,30 @@ def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(spark, data_dir)
 
 
+def _built_once(spark: SparkSession, name: str, fingerprint: str, build) -> DataFrame:
+    """The committed table ``name`` for this input fingerprint, building it on first use."""
+    store = default_store(spark)
+    table = f"derived/{name}/{fingerprint}"
+    if store.exists(table):
+        return store.read(table)
+    return store.write(build(), table)
+
+
 def staged_web_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the readable purchase events once and return the committed staged table."""
-    return DailyReconciliation(spark, data_dir).stage_web_events()
+    """The staged purchase events of ``data_dir``: parsed once per version of the input files."""
+    t = _inputs(spark, data_dir)
+    return _built_once(spark, "web_purchases", t.fingerprint("web_events"),
+                       lambda: staging.stage_web_purchases(t.web_events()))
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconciliation table planned from the staged purchases and the CRM export."""
+    """The reconciliation table of ``data_dir``: matched once per version of the input files.
+
+    Reports then aggregate a stored table instead of repeating the parse and the match.
+    """
     t = _inputs(spark, data_dir)
-    return reconcile(staged_web_purchases(spark, data_dir), t.opportunities())
+    return _built_once(spark, "reconciliation", t.fingerprint("web_events", "opportunities"),
+                       lambda: reconcile(staged_web_purchases(spark, data_dir), t.opportunities()))
 
 
 # --- staging and the daily run ---------------------------------------------------------------
@@ -239,8 +254,7 @@ def run_click_id_population_rate(spark: SparkSession, data_dir: str) -> DataFram
 def run_truth_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _inputs(spark, data_dir)
     staged = staged_web_purchases(spark, data_dir)
-    recon = reconcile(staged, t.opportunities())
-    return truth.truth_validation_summary(t.true_bookings(), staged, t.opportunities(), recon)
+    return truth.truth_validation_summary(t.true_bookings(), staged, t.opportunities(), reconciliation(spark, data_dir))
 
 
 def run_missing_from_web(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,19 +146,17 @@ def click_id_population_rate(staged_web: DataFrame, opportunities: DataFrame) ->
 def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.01, purchase: str = "purchase") -> DataFrame:
     """Approximate distinct browsers (all events) and purchase keys per event date.
 
-    Two aggregations, each reading only the columns it needs: browsers over all rows without
-    any parsing, keys over purchase rows (parameter text parsed once).  Their one-row-per-date
-    results are then joined.
+    One pass: only purchase rows have their parameter text parsed, and both sketches are
+    built in the same aggregation.
     """
-    users = events.groupBy("event_date").agg(F.approx_count_distinct("user_pseudo_id", rsd).alias("users"))
-    purchases = with_parsed_params(
-        events.where(F.col("event_name") == F.lit(purchase)).select("event_date", "event_params")
+    is_purchase = F.col("event_name") == F.lit(purchase)
+    parsed = with_parsed_params(
+        events.select("event_date", "event_name", "user_pseudo_id", "event_params"), only_when=is_purchase
     )
-    keys = purchases.groupBy("event_date").agg(
-        F.approx_count_distinct(param_text(F.col("params"), "transaction_id"), rsd).alias("purchase_keys")
-    )
-    return users.join(keys, "event_date", "left").select(
-        "event_date", "users", F.coalesce(F.col("purchase_keys"), F.lit(0)).alias("purchase_keys")
+    key = F.when(is_purchase, param_text(F.col("params"), "transaction_id"))
+    return parsed.groupBy("event_date").agg(
+        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
+        F.approx_count_distinct(key, rsd).alias("purchase_keys"),
     ).orderBy("event_date")
 
 

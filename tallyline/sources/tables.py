@@ -7,6 +7,8 @@ read at once rather than surface as a wrong join or a silent cast further down.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,6 +45,29 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, length, modification time).
+
+    Two calls give the same digest exactly when no file was added, removed or rewritten, so
+    tables derived from the inputs can be reused while it holds.  Only the file listing is
+    read, never the data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            entries.append(f"{path}|missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
 class InputTables:
     """The raw tables of one data folder, each read lazily with its declared schema."""
 
@@ -50,6 +75,10 @@ class InputTables:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
 
+    def fingerprint(self, *names: str) -> str:
+        """Digest of the files of the named input tables (see ``input_fingerprint``)."""
+        return input_fingerprint(self.spark, [self.path(n) for n in names])
+
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

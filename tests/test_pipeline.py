@@ -64,7 +64,7 @@ def test_plans_stay_in_the_jvm_and_parse_once(spark, sf001):
     staged = staging.stage_web_purchases(InputTables(spark, sf001).web_events())
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
-    recon = jobs.reconciliation(spark, sf001)
+    recon = reconcile(staged, InputTables(spark, sf001).opportunities())
     for df in (staged, recon, jobs.run_event_param_key_profile(spark, sf001), jobs.run_daily_quality_trend(spark, sf001)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
