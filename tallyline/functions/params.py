@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.schemas import EVENT_PARAMS
+from tallyline.sources.tables import spread_small_scan
 
 # Blank characters allowed around the list brackets.
 _BLANKS = " \t\r\n"
@@ -40,8 +41,7 @@ def parse_event_params(text: Column) -> Column:
     return readable_params(text, F.from_json(text, EVENT_PARAMS))
 
 
-def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params",
-                       only_when: Column | None = None) -> DataFrame:
+def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params") -> DataFrame:
     """Add the parsed parameters of ``text_col`` (NULL when unreadable), parsing each row once.
 
     The JSON parse is produced by a generator (``inline`` of a one-element array).  The
@@ -50,7 +50,7 @@ def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col
     output below the generator, so the parse stays single however the result is filtered.
     """
     raw = F.struct(F.from_json(F.col(text_col), EVENT_PARAMS).alias("_raw_params"))
-    generated = df.select("*", F.inline(F.array(raw)))
+    generated = spread_small_scan(df).select("*", F.inline(F.array(raw)))
     return generated.withColumn(params_col, readable_params(F.col(text_col), F.col("_raw_params"))).drop(
         "_raw_params"
     )

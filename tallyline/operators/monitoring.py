@@ -2,7 +2,10 @@
 
 Approximate counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use Spark's
 Greenwald-Khanna sketch (``percentile_approx``): both keep a bounded state per group, so a
-group holding a third of all rows costs no more memory than a small one.
+group holding a third of all rows costs no more memory than a small one.  The default relative
+standard deviation of 2 % keeps 5 % error at 2.5 standard deviations (about 99 % of groups)
+while holding a quarter of the registers a 1 % sketch would; each register word is a field of
+the aggregation buffer, so precision costs directly in every partial aggregate.
 """
 
 from __future__ import annotations
@@ -143,24 +146,26 @@ def click_id_population_rate(staged_web: DataFrame, opportunities: DataFrame) ->
     ).orderBy("side", "date", F.asc_nulls_last("source"))
 
 
-def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.01, purchase: str = "purchase") -> DataFrame:
+def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.02, purchase: str = "purchase") -> DataFrame:
     """Approximate distinct browsers (all events) and purchase keys per event date.
 
-    One pass: only purchase rows have their parameter text parsed, and both sketches are
-    built in the same aggregation.
+    Two aggregations, each reading only what it needs: browsers over all rows without any
+    parsing, keys over purchase rows only (the event filter reaches the scan, and only those
+    rows' parameter text is parsed).  Their one-row-per-date results are then joined.
     """
-    is_purchase = F.col("event_name") == F.lit(purchase)
-    parsed = with_parsed_params(
-        events.select("event_date", "event_name", "user_pseudo_id", "event_params"), only_when=is_purchase
+    users = events.groupBy("event_date").agg(F.approx_count_distinct("user_pseudo_id", rsd).alias("users"))
+    purchases = with_parsed_params(
+        events.where(F.col("event_name") == F.lit(purchase)).select("event_date", "event_params")
     )
-    key = F.when(is_purchase, param_text(F.col("params"), "transaction_id"))
-    return parsed.groupBy("event_date").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
-        F.approx_count_distinct(key, rsd).alias("purchase_keys"),
+    keys = purchases.groupBy("event_date").agg(
+        F.approx_count_distinct(param_text(F.col("params"), "transaction_id"), rsd).alias("purchase_keys")
+    )
+    return users.join(keys, "event_date", "left").select(
+        "event_date", "users", F.coalesce(F.col("purchase_keys"), F.lit(0)).alias("purchase_keys")
     ).orderBy("event_date")
 
 
-def approx_keys_by_source(staged_web: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_keys_by_source(staged_web: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Keyed web purchases per day and source: exact rows, approximate distinct keys."""
     keyed = staged_web.where(F.col("transaction_id").isNotNull())
     return keyed.groupBy("event_date", "utm_source").agg(

@@ -38,8 +38,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     Parquet splits by row group, so a small file written as one row group is read by a
     single task, and CPU-heavy steps after it (parameter parsing) would run on one core.  A
-    round-robin repartition fixes that for such inputs.  A large input already has far more
-    partitions than cores and is returned untouched, so no shuffle is added at scale.
+    round-robin repartition fixes that for such inputs; it sits after any filter and column
+    pruning, so only the rows and columns to be parsed move.  A large input already has far
+    more partitions than cores and is returned untouched, so no shuffle is added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
@@ -86,7 +87,7 @@ class InputTables:
         return read_declared(self.spark, self.path(name), declared, name)
 
     def web_events(self) -> DataFrame:
-        return spread_small_scan(self._read("web_events", schemas.WEB_EVENTS))
+        return self._read("web_events", schemas.WEB_EVENTS)
 
     def opportunities(self) -> DataFrame:
         return self._read("opportunities", schemas.OPPORTUNITIES)
