@@ -41,7 +41,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     round-robin repartition fixes that for such inputs; it sits after any filter and column
     pruning, so only the rows and columns to be parsed move.  A large input already has far
     more partitions than cores and is returned untouched, so no shuffle is added at scale.
+    Streams are returned untouched: their micro-batches are sized by the trigger.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
