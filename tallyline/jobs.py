@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import crm_history, investigation, monitoring, param_profile, quality, reports
 from tallyline.operators import reshape, staging, truth
-from tallyline.operators.reconcile import reconcile, reconcile_compact
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.reconcile import reconcile, reconcile_compact, reconciliation_sql
 from tallyline.plans import as_of
 from tallyline.plans.daily_run import (
     DailyReconciliation, default_store, write_counted,
@@ -380,3 +381,11 @@ def run_revenue_variance_by_source(spark: SparkSession, data_dir: str) -> DataFr
 OPPORTUNITIES_AS_OF_SQL = crm_history.opportunities_as_of_sql(DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
 RECONCILIATION_AS_OF_SQL = as_of.reconciliation_as_of_sql(DEFAULT_CUTOFF)
 STATUS_CHANGES_BETWEEN_RUNS_SQL = as_of.status_changes_sql(DEFAULT_EARLIER_CUTOFF, DEFAULT_CUTOFF)
+INCREMENTAL_RECONCILIATION_SQL = with_ctes(
+    crm_history.CANDIDATES_SQL,
+    f"current_crm AS ({crm_history.current_state_sql_body()})",
+    staging.PARSED_EVENTS_SQL,
+    staging.STAGED_WEB_SQL,
+    reconciliation_sql("current_crm"),
+    body="SELECT * FROM recon",
+)
