@@ -33,6 +33,15 @@ def order_by_count(df: DataFrame, count_col: str, label: str) -> DataFrame:
     return df.orderBy(F.desc(count_col), F.asc_nulls_last(label))
 
 
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per named table with its row count, counted in a single job."""
+    counted = [df.select(F.lit(name).alias("table"), F.lit(1).alias("_one")) for name, df in tables.items()]
+    union = counted[0]
+    for part in counted[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("table").agg(F.count("_one").alias("rows"))
+
+
 def status_shares(recon: DataFrame, group_col: str) -> DataFrame:
     grouped = recon.groupBy(group_col).agg(F.count(F.lit(1)).alias("record_count"))
     shares = grouped.select(group_col, "record_count", percent_of_total(grouped, "record_count").alias("percentage"))
@@ -82,9 +91,14 @@ def daily_rates(recon: DataFrame) -> DataFrame:
     return daily.withColumn("match_rate_pct", C.rounded_percent(F.col("matched"), F.col("total_bookings")))
 
 
+def latest_dates(daily: DataFrame, n: int = 10, date_col: str = "date") -> DataFrame:
+    """The ``n`` latest dates that have rows, newest first; gaps are not filled."""
+    return daily.orderBy(F.desc_nulls_last(date_col)).limit(n)
+
+
 def daily_match_rate(recon: DataFrame, last_n: int = 10) -> DataFrame:
     """Match rate of the ``last_n`` latest dates that have rows, newest first."""
-    return daily_rates(recon).orderBy(F.desc_nulls_last("date")).limit(last_n)
+    return latest_dates(daily_rates(recon), last_n)
 
 
 def match_rate_alerts(recon: DataFrame, threshold: float = 80.0) -> DataFrame:

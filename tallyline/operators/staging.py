@@ -132,9 +132,19 @@ def stage_opportunities(opportunities: DataFrame) -> DataFrame:
     return opportunities.select(*[f.name for f in schemas.OPPORTUNITIES.fields])
 
 
+def drop_null_keys(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Rows with a key; the web side of the match drops keyless events."""
+    return df.where(F.col(key).isNotNull())
+
+
+def exclude_cancelled(crm: DataFrame, stage: str = C.CANCELLED_STAGE) -> DataFrame:
+    """CRM rows whose stage is not exactly ``stage``; a NULL stage is left out as well."""
+    return crm.where(F.col("stage_name") != F.lit(stage))
+
+
 def conform_events(staged: DataFrame, test_user: str = C.TEST_USER) -> DataFrame:
     """Web side of the match: keyed purchases with date, instant and test flag."""
-    return staged.where(F.col("transaction_id").isNotNull()).select(
+    return drop_null_keys(staged).select(
         C.parse_compact_date(F.col("event_date")).alias("w_date"),
         F.col("event_timestamp").alias("w_micros"),
         F.col("transaction_id").alias("w_key"),
@@ -151,7 +161,7 @@ def conform_opportunities(crm: DataFrame, cancelled: str = C.CANCELLED_STAGE) ->
     A NULL stage is left out too, since NULL never compares unequal.  Rows without a
     confirmation number are kept; they cannot match and surface with a NULL status.
     """
-    return crm.where(F.col("stage_name") != F.lit(cancelled)).select(
+    return exclude_cancelled(crm, cancelled).select(
         F.to_date(F.col("created_date")).alias("c_date"),
         F.col("created_date").alias("c_created"),
         F.col("confirmation_number").alias("c_key"),

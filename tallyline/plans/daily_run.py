@@ -85,11 +85,15 @@ def long_form(name: str, report: DataFrame) -> DataFrame:
 
 
 class DailyReconciliation:
-    """One daily run over the raw exports in ``data_dir``, storing its tables in ``store``."""
+    """One daily run over the raw exports, storing its tables in ``store``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
+    ``source`` is a data folder of Parquet tables, or any object with ``web_events()`` and
+    ``opportunities()`` methods, such as ``csv_io.CsvInputs`` for the two CSV exports.
+    """
+
+    def __init__(self, spark: SparkSession, source, store: TableStore | None = None):
         self.spark = spark
-        self.inputs = InputTables(spark, data_dir)
+        self.inputs = InputTables(spark, source) if isinstance(source, str) else source
         self.store = store or default_store(spark)
         self.row_counts: dict[str, int] = {}
 

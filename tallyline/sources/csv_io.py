@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyline import schemas
 from tallyline.sources.store import TableStore
 
 CSV_OPTIONS = {
@@ -72,3 +73,22 @@ def read_latest_csv(spark: SparkSession, store: TableStore, name: str, schema: T
     if path is None:
         raise FileNotFoundError(f"no committed CSV export {name!r}")
     return read_csv(spark, path, schema)
+
+
+class CsvInputs:
+    """The two raw exports as CSV files, read with their declared schemas.
+
+    Interchangeable with ``InputTables`` for the daily run, which only asks for the web
+    events and the opportunities.
+    """
+
+    def __init__(self, spark: SparkSession, events_path: str, opportunities_path: str):
+        self.spark = spark
+        self.events_path = events_path
+        self.opportunities_path = opportunities_path
+
+    def web_events(self) -> DataFrame:
+        return read_csv(self.spark, self.events_path, schemas.WEB_EVENTS)
+
+    def opportunities(self) -> DataFrame:
+        return read_csv(self.spark, self.opportunities_path, schemas.OPPORTUNITIES)

@@ -106,3 +106,18 @@ def test_match_row_count_invariant(spark, sf001):
         .otherwise(F.coalesce(F.col("w.count"), F.col("c.count"))).alias("n")
     ).agg(F.sum("n")).first()[0] + crm.where(F.col("confirmation_number").isNull()).count()
     assert recon.count() == expected
+
+
+def test_daily_run_from_csv_exports_equals_parquet_run(spark, sf0001):
+    from tallyline.operators.reports import row_counts
+
+    t = InputTables(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="exports-")
+    csv_io.write_csv(t.web_events(), os.path.join(folder, "events"))
+    csv_io.write_csv(t.opportunities(), os.path.join(folder, "opportunities"))
+    source = csv_io.CsvInputs(spark, os.path.join(folder, "events"), os.path.join(folder, "opportunities"))
+    from_csv = DailyReconciliation(spark, source, TableStore(spark, tempfile.mkdtemp(prefix="daily-"))).run()
+    from_parquet = DailyReconciliation(spark, sf0001, TableStore(spark, tempfile.mkdtemp(prefix="daily-"))).run()
+    assert _rows(from_csv) == _rows(from_parquet)
+    counts = {r.table: r.rows for r in row_counts({"events": t.web_events(), "crm": t.opportunities()}).collect()}
+    assert counts == {"events": t.web_events().count(), "crm": t.opportunities().count()}
