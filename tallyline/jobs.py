@@ -19,7 +19,7 @@ from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.reconcile import reconcile, reconcile_compact, reconciliation_sql
 from tallyline.plans import as_of
 from tallyline.plans.daily_run import (
-    DailyReconciliation, default_store, write_counted,
+    DailyReconciliation, default_store, write_counted, write_small,
 )
 from tallyline import schemas
 from tallyline.session import tune_for_reconciliation
@@ -117,7 +117,7 @@ def run_daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_match_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = reports.match_rate_alerts(reconciliation(spark, data_dir))
-    return write_counted(default_store(spark), alerts, "alerts/match_rate", single_file=True)
+    return write_small(default_store(spark), alerts, "alerts/match_rate")
 
 
 def run_revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def write_counted(store: TableStore, df: DataFrame, name: str, row_counts: dict[
     return stored
 
 
+def write_small(store: TableStore, df: DataFrame, name: str) -> DataFrame:
+    """Write a small result (a report, a summary) as one file that keeps its row order."""
+    return store.write(df.coalesce(1), name)
+
+
 def compute_reports(recon: DataFrame) -> dict[str, DataFrame]:
     """The six stakeholder reports of a reconciliation table."""
     return {
@@ -122,8 +127,7 @@ class DailyReconciliation:
 
     def quality_checks(self, staged_web: DataFrame, staged_crm: DataFrame) -> DataFrame:
         """Store the quality summary; its counts are reported, never enforced."""
-        summary = write_counted(self.store, quality.quality_summary(staged_web, staged_crm), QUALITY,
-                                single_file=True)
+        summary = write_small(self.store, quality.quality_summary(staged_web, staged_crm), QUALITY)
         log.info("quality summary: %s", summary.first().asDict())
         return summary
 
@@ -140,7 +144,7 @@ class DailyReconciliation:
         computed = compute_reports(recon)
         with ThreadPoolExecutor(max_workers=len(computed)) as pool:
             futures = {
-                name: pool.submit(write_counted, self.store, df, f"reports/{name}", None, True)
+                name: pool.submit(write_small, self.store, df, f"reports/{name}")
                 for name, df in computed.items()
             }
             stored = {name: f.result() for name, f in futures.items()}

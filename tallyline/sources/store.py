@@ -51,8 +51,17 @@ class TableStore:
         return sorted(versions)
 
     def latest_path(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        """Newest committed version of ``name``; checks versions newest first, so usually one."""
+        fs, hpath = self._fs_and_path(self.table_dir(name))
+        if not fs.exists(hpath):
+            return None
+        children = sorted(
+            (s.getPath() for s in fs.listStatus(hpath) if s.isDirectory()), key=lambda p: p.getName(), reverse=True
+        )
+        for child in children:
+            if fs.exists(child.suffix("/" + SUCCESS_MARKER)):
+                return child.toString()
+        return None
 
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
