@@ -20,6 +20,8 @@ partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,33 @@ MAX_HOT_KEYS = 10_000
 DEFAULT_SALT_BUCKETS = 64
 
 
-def key_loads(web: DataFrame, crm: DataFrame) -> DataFrame:
-    """Per key: web rows ``m``, CRM rows ``n`` and the pair output ``load`` of its join."""
+def key_loads(web: DataFrame, crm: DataFrame, min_rows: int = 0) -> DataFrame:
+    """Per key: web rows ``m``, CRM rows ``n`` and the pair output ``load`` of its join.
+
+    With ``min_rows``, only keys holding at least that many rows on one side are returned;
+    the per-side counts are filtered before they meet, so the join sees a handful of keys.
+    """
     m = web.groupBy(F.col("w_key").alias("key")).agg(F.count(F.lit(1)).alias("m"))
     n = crm.where(F.col("c_key").isNotNull()).groupBy(F.col("c_key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    both = m.join(n, "key", "full_outer").select(
+    candidates = (
+        m.where(F.col("m") >= F.lit(min_rows)).select("key")
+        .unionByName(n.where(F.col("n") >= F.lit(min_rows)).select("key"))
+        .distinct()
+    )
+    both = candidates.join(m, "key", "left").join(n, "key", "left").select(
         "key", F.coalesce(F.col("m"), F.lit(0)).alias("m"), F.coalesce(F.col("n"), F.lit(0)).alias("n")
     )
     return both.withColumn("load", F.greatest(F.col("m"), F.lit(1)) * F.greatest(F.col("n"), F.lit(1)))
 
 
 def find_hot_keys(web: DataFrame, crm: DataFrame, hot_pairs: int = HOT_KEY_PAIRS) -> list[tuple[str, int, int]]:
-    """The keys (with their web and CRM row counts) whose pair output reaches ``hot_pairs``."""
-    hot = key_loads(web, crm).where(F.col("load") >= F.lit(hot_pairs))
+    """The keys (with their web and CRM row counts) whose pair output reaches ``hot_pairs``.
+
+    A key's load is max(m, 1) x max(n, 1), so a hot key holds at least ceil(sqrt(hot_pairs))
+    rows on one side; only such keys are looked up on the other side.
+    """
+    floor = math.isqrt(max(hot_pairs, 1) - 1) + 1
+    hot = key_loads(web, crm, floor).where(F.col("load") >= F.lit(hot_pairs))
     rows = hot.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
     return [(r.key, r.m, r.n) for r in rows]
 
