@@ -155,11 +155,19 @@ class DailyReconciliation:
         return combined
 
     def run(self) -> DataFrame:
-        """All steps in order; returns the stored match summary."""
+        """All steps; returns the stored match summary.
+
+        Staging comes first; the quality summary and the match then run side by side, and the
+        reports follow the match.
+        """
         staged_web = self.stage_web_events()
         staged_crm = self.stage_opportunities()
-        self.quality_checks(staged_web, staged_crm)
-        recon = self.build_reconciliation(staged_web, staged_crm)
+        # the quality summary and the match read the same staged tables and are independent
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            quality_done = pool.submit(self.quality_checks, staged_web, staged_crm)
+            recon_done = pool.submit(self.build_reconciliation, staged_web, staged_crm)
+            quality_done.result()
+            recon = recon_done.result()
         self.write_reports(recon)
         return self.store.read("reports/match_summary").orderBy(
             F.desc("record_count"), F.asc_nulls_last("match_status")
