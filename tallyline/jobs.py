@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.operators import crm_history, investigation, monitoring, param_profile, quality, reports
 from tallyline.operators import reshape, staging, truth

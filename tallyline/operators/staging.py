@@ -121,12 +121,6 @@ def quarantined_rows(marked: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_unreadable(events: DataFrame) -> DataFrame:
-    """Rows whose parameter text is not a readable list, with all raw columns unchanged."""
-    cols = [f.name for f in schemas.WEB_EVENTS.fields]
-    return with_parsed_params(events).where(F.col("params").isNull()).select(*cols)
-
-
 def stage_opportunities(opportunities: DataFrame) -> DataFrame:
     """CRM rows unchanged in the declared column order: no filter, trim or time-zone shift."""
     return opportunities.select(*[f.name for f in schemas.OPPORTUNITIES.fields])
