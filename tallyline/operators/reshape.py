@@ -109,3 +109,15 @@ BOOKINGS_TO_OPPORTUNITIES_SQL = """SELECT 'OPP' || transaction_id AS opportunity
   'Confirmed' AS stage_name, coalesce(nullif(utm_source, ''), 'direct') AS booking_source,
   gclid AS gclid__c, utm_source AS utm_source__c, utm_campaign AS utm_campaign__c
 FROM true_bookings"""
+
+BOOKINGS_TO_EVENTS_SQL = """SELECT strftime(booking_datetime, '%Y%m%d') AS event_date,
+  epoch_us(booking_datetime) AS event_timestamp, 'purchase' AS event_name, user_id AS user_pseudo_id,
+  list_filter([
+    {'key': 'transaction_id', 'value': {'string_value': transaction_id, 'double_value': NULL::DOUBLE}},
+    {'key': 'value', 'value': {'string_value': NULL::VARCHAR, 'double_value': booking_value}},
+    CASE WHEN gclid <> '' THEN {'key': 'gclid', 'value': {'string_value': gclid, 'double_value': NULL::DOUBLE}} END,
+    CASE WHEN utm_source <> '' THEN {'key': 'utm_source', 'value': {'string_value': utm_source, 'double_value': NULL::DOUBLE}} END,
+    CASE WHEN utm_campaign <> '' THEN
+      {'key': 'utm_campaign', 'value': {'string_value': utm_campaign, 'double_value': NULL::DOUBLE}} END
+  ], lambda e: e IS NOT NULL) AS event_params
+FROM true_bookings WHERE booking_channel = 'web'"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import quality, reports, staging
-from tallyline.operators.reconcile import reconcile
+from tallyline.functions.sqltext import with_ctes
+from tallyline.operators.reconcile import RECON_CTES, reconcile
 from tallyline.session import workspace_dir
 from tallyline.sources.store import TableStore
 from tallyline.sources.tables import InputTables
@@ -172,3 +173,28 @@ class DailyReconciliation:
         return self.store.read("reports/match_summary").orderBy(
             F.desc("record_count"), F.asc_nulls_last("match_status")
         )
+
+
+# --- DuckDB reference statement of the long-form reports ------------------------------------
+def _long_form_sql() -> str:
+    parts = []
+    for name, (label_col, measures) in REPORTS.items():
+        label = f"CAST({label_col} AS VARCHAR)" if label_col else "CAST(NULL AS VARCHAR)"
+        label_date = "date" if name == "daily_match_rate" else "CAST(NULL AS DATE)"
+        for m in measures:
+            parts.append(f"SELECT '{name}' AS report, {label} AS label, {label_date} AS label_date, "
+                         f"'{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM r_{name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RECONCILIATION_REPORTS_SQL = with_ctes(
+    *RECON_CTES,
+    reports.DAILY_RATES_SQL,
+    f"r_match_summary AS ({reports.MATCH_SUMMARY_SQL_BODY})",
+    f"r_click_id_summary AS ({reports.CLICK_ID_SUMMARY_SQL_BODY})",
+    f"r_web_only_reasons AS ({reports.WEB_ONLY_REASONS_SQL_BODY})",
+    f"r_crm_only_by_source AS ({reports.CRM_ONLY_BY_SOURCE_SQL_BODY})",
+    f"r_daily_match_rate AS ({reports.DAILY_MATCH_RATE_SQL_BODY})",
+    f"r_revenue_variance AS ({reports.revenue_sql_body(None)})",
+    body=_long_form_sql(),
+)

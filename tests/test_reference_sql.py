@@ -14,6 +14,7 @@ from tallyline import jobs
 from tallyline.operators import (
     crm_history, investigation, monitoring, param_profile, quality, reconcile, reports, reshape, staging, truth,
 )
+from tallyline.plans import daily_run
 from tests.conftest import data_root
 from tests.frames import duck_rows, duckdb_over, multiset_diff, spark_rows
 
@@ -69,6 +70,8 @@ CHECKED = {
     "heavy_purchasers": (jobs.run_heavy_purchasers, monitoring.HEAVY_PURCHASERS_SQL),
     "web_keys_not_in_truth": (jobs.run_web_keys_not_in_truth, truth.WEB_KEYS_NOT_IN_TRUTH_SQL),
     "opportunities_as_of": (jobs.run_opportunities_as_of, jobs.OPPORTUNITIES_AS_OF_SQL),
+    "reconciliation_reports": (jobs.run_reconciliation_reports, daily_run.RECONCILIATION_REPORTS_SQL),
+    "bookings_to_events": (jobs.run_bookings_to_events, reshape.BOOKINGS_TO_EVENTS_SQL),
     "reconciliation_as_of": (jobs.run_reconciliation_as_of, jobs.RECONCILIATION_AS_OF_SQL),
     "status_changes_between_runs": (jobs.run_status_changes_between_runs, jobs.STATUS_CHANGES_BETWEEN_RUNS_SQL),
 }
