@@ -92,3 +92,8 @@ class CsvInputs:
 
     def opportunities(self) -> DataFrame:
         return read_csv(self.spark, self.opportunities_path, schemas.OPPORTUNITIES)
+
+
+# The round trip returns the web events unchanged, so their table is its reference statement.
+EXPORT_RAW_CSV_SQL = """SELECT event_date, event_timestamp, event_name, user_pseudo_id, event_params, ingested_at
+FROM web_events"""

@@ -15,6 +15,7 @@ from tallyline.operators import (
     crm_history, investigation, monitoring, param_profile, quality, reconcile, reports, reshape, staging, truth,
 )
 from tallyline.plans import daily_run
+from tallyline.sources import csv_io
 from tests.conftest import data_root
 from tests.frames import duck_rows, duckdb_over, multiset_diff, spark_rows
 
@@ -72,6 +73,7 @@ CHECKED = {
     "opportunities_as_of": (jobs.run_opportunities_as_of, jobs.OPPORTUNITIES_AS_OF_SQL),
     "reconciliation_reports": (jobs.run_reconciliation_reports, daily_run.RECONCILIATION_REPORTS_SQL),
     "bookings_to_events": (jobs.run_bookings_to_events, reshape.BOOKINGS_TO_EVENTS_SQL),
+    "export_raw_csv": (jobs.run_export_raw_csv, csv_io.EXPORT_RAW_CSV_SQL),
     "reconciliation_as_of": (jobs.run_reconciliation_as_of, jobs.RECONCILIATION_AS_OF_SQL),
     "status_changes_between_runs": (jobs.run_status_changes_between_runs, jobs.STATUS_CHANGES_BETWEEN_RUNS_SQL),
 }
