@@ -21,13 +21,13 @@ from tallyline.plans.daily_run import (
     DailyReconciliation, default_store, write_counted, write_small,
 )
 from tallyline import schemas
-from tallyline.session import tune_for_reconciliation
+from tallyline.session import enable_adaptive_plans
 from tallyline.sources import csv_io
 from tallyline.sources.tables import InputTables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
-    tune_for_reconciliation(spark)
+    enable_adaptive_plans(spark)
     return InputTables(spark, data_dir)
 
 

@@ -6,34 +6,25 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-_OWN_CHECKPOINT_DIRS: dict[int, str] = {}
-
 
 def workspace_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which every executor can
-    reach.  Only when the session names none (a local test session) a fresh local folder is
-    created once per session and registered as the checkpoint folder.
+    This is the folder named by ``spark.checkpoint.dir``, or else the one the context was given
+    with ``setCheckpointDir``.  Only a local session that names neither gets a fresh temporary
+    folder; on a cluster the executors could not reach it, so there a missing setting is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    key = id(spark.sparkContext)
-    if key not in _OWN_CHECKPOINT_DIRS:
-        folder = tempfile.mkdtemp(prefix="tallyline-")
-        spark.sparkContext.setCheckpointDir(folder)
-        _OWN_CHECKPOINT_DIRS[key] = folder
-    return _OWN_CHECKPOINT_DIRS[key]
-
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
+    return spark.sparkContext.getCheckpointDir()
 
-def tune_for_reconciliation(spark: SparkSession) -> None:
-    """Turn on adaptive execution features the reconciliation plans rely on.
 
-    Adaptive query execution coalesces small shuffle partitions, converts joins to broadcast
-    only after measuring the real size of a side, and splits skewed partitions of inner and
-    anti joins, which is why the full outer match is written as inner plus anti joins.
-    """
+def enable_adaptive_plans(spark: SparkSession) -> None:
+    """Turn on the adaptive features the plans rely on: measured joins and skew splitting."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
