@@ -32,8 +32,8 @@ def components(links: DataFrame) -> DataFrame:
     oneself and links with a null end say nothing.  An empty table gives an empty table.
     """
     one, other = (F.col(name) for name in links.columns)
-    current = stored(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("low"))
-                     .where(one.isNotNull() & other.isNotNull() & (one != other)).distinct(), "links")
+    current = stored(links.where(one != other).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("low")).distinct(), "links")
     before = None
     while (now := current.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()) != before:
         before, current = now, stored(_toward_lowest(current), "links")

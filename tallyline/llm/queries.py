@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import contamination, language, mixing, shards, simhash, tokens
+from tallyline.llm import archives, contamination, embeddings, language, licences, mixing, ngram_lm, shards, simhash, tokens
 
 SHARDS = 40
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -65,3 +65,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = language.identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with repeated payloads stored once, and list the records read back."""
+    records = archives.read_archives(archives.write_archives(_table(spark, data_dir, "pages")), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors of equal label, and which one of each group to keep."""
+    found = embeddings.similar_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is under a model learned from six sevenths of them."""
+    held_out = F.coalesce(_fold("doc_id", 7) == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    scored = ngram_lm.score_texts(docs, docs.where("not held_out"))
+    return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with the licence family of each."""
+    return licences.licence_notices(_table(spark, data_dir, "documents"))
