@@ -18,16 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.working import annotate_texts, stored
+from tallyline.llm.working import annotate_texts, stored, text_parts
 
 LOWER = bytes(range(0x41)) + bytes(range(0x61, 0x7B)) + bytes(range(0x5B, 0x100))
 END = xxhash.xxh64_intdigest(b" ")  # no word holds a blank
 #: Quantised counts are powers of this base.
 BASE = 1.5
 #: Bits probed for each entry, and bits of filter for each entry.
-PROBES, BITS_PER_ENTRY = 5, 10
+PROBES, BITS_PER_ENTRY = 5, 8
 #: The filter's greatest size.  Of a corpus that needs more, the rarest n-grams stay out.
-FILTER_BYTES = 128 << 20
+FILTER_BYTES = 96 << 20
 #: Words with their exact counts that are sent to every worker; other words' counts are joined.
 FREQUENT_WORDS = 2_000_000
 #: How many sightings the one-word estimate is worth beside those of a word pair.
@@ -58,11 +58,10 @@ def quantised(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.floor(np.log(np.maximum(counts, 1)) / math.log(BASE) + 1e-9) + 1, 0).astype(np.int64)
 
 
-def _positions(keys: np.ndarray, number: np.ndarray | int, bits: int) -> np.ndarray:
-    """Bit positions, within a key's block, of the entry (key, number): one row for each probe."""
-    one = _mixed(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(number, np.uint64))
-    step = _mixed(one) | np.uint64(1)
-    return np.stack([(one + np.uint64(i) * step) % np.uint64(bits) for i in range(PROBES)])
+def _steps(keys: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for the entries (key, number) start, and how far apart they are."""
+    start = _mixed(keys + np.uint64(number * 0x9E3779B97F4A7C15 % (1 << 64)))
+    return start, _mixed(start) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,8 @@ class CountFilter:
 
     @staticmethod
     def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
-        return (keys % np.uint64(blocks)).astype(np.int64)
+        """The block of each key by its leading bits, so that sorted keys of a block are adjacent."""
+        return (keys >> np.uint64(65 - blocks.bit_length())).astype(np.int64)
 
     @staticmethod
     def filled(keys: np.ndarray, counts: np.ndarray, size: int) -> bytes:
@@ -83,7 +83,9 @@ class CountFilter:
         fits = np.flatnonzero(need * BITS_PER_ENTRY <= size * 8 * 1.1)  # levels from here on have room
         keys, levels = (x[levels >= fits.min(initial=len(need))] for x in (keys, levels))
         for number in range(1, levels.max(initial=0) + 1):
-            bits[_positions(keys[levels >= number], number, len(bits)).astype(np.int64)] = 1
+            start, step = _steps(keys[levels >= number], number)
+            for probe in range(PROBES):
+                bits[(start + np.uint64(probe) * step) % np.uint64(len(bits))] = 1
         return np.packbits(bits, bitorder="little").tobytes()
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
@@ -91,9 +93,11 @@ class CountFilter:
         bits, block = self.blocks.shape[1] * 8, self.block_of(keys, len(self.blocks))
         found, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for number in count(1):
-            at = _positions(keys[alive], number, bits)
-            held = self.blocks[block[alive], (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-            alive = alive[held.all(axis=0)]
+            start, step = _steps(keys[alive], number)
+            for probe in range(PROBES):
+                at = (start + np.uint64(probe) * step) % np.uint64(bits)
+                held = self.blocks[block[alive], at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+                alive, start, step = alive[held], start[held], step[held]
             if not len(alive):
                 return np.where(found > 0, (np.ceil(BASE ** (found - 1.0)) + np.ceil(BASE ** found) - 1) / 2, 0.0)
             found[alive] = number
@@ -110,32 +114,53 @@ class LanguageModel:
     words: int
 
 
-def _batch_counts(docs: DataFrame, text: str, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs in each batch of texts."""
+def _part_counts(docs: DataFrame, text: str, keys: Callable[[np.ndarray], np.ndarray],
+                 rows: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Count keys in each part of the texts that a task reads at once; ``rows`` gets them sorted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).to_pylist()
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *(keys(hashed_tokens(x or b"")) for x in texts)]),
-                                 return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+            for _, texts in text_parts(batch, lambda rows: rows.column(0)):
+                yield rows(*np.unique(np.concatenate([keys(hashed_tokens(value)) for value in texts]), return_counts=True))
 
-    return docs.select(text).mapInArrow(run, "key long, n long")
+    return docs.select(F.col(text).cast("string")).mapInArrow(run, schema)
 
 
-def _build_filter(docs: DataFrame, text: str, tokens: int) -> CountFilter:
-    """Count all words and word pairs, and fill the filter block by block where they are counted."""
+def _word_counts(docs: DataFrame, text: str) -> DataFrame:
+    """Exact count of every word, by its hash."""
+    rows = lambda keys, n: pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+    return _part_counts(docs, text, lambda tokens: tokens, rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _build_filter(docs: DataFrame, text: str, words: DataFrame, tokens: int) -> CountFilter:
+    """Count all word pairs, and fill the filter with them and the words, each block in its own task.
+
+    A block takes the n-grams of about a million tokens, so tasks stay small as the corpus grows.
+    """
     blocks = 1 << min(20, max(6, math.ceil(math.log2(max(1, tokens) / 2 ** 20))))
     size = max(8, min(FILTER_BYTES, tokens * BITS_PER_ENTRY // 8) // blocks)
 
+    def packed(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """One row per block with all its keys, which moves and sorts far less than a row per key."""
+        cuts = np.searchsorted(CountFilter.block_of(keys, blocks), np.arange(1, blocks))
+        columns = [[part.tobytes() for part in np.split(x, cuts)] for x in (keys, n.astype(np.uint32))]
+        return pa.RecordBatch.from_pydict({"block": list(range(blocks)), "keys": columns[0], "counts": columns[1]})
+
+    def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            order = np.argsort(keys)
+            yield packed(keys[order], np.minimum(n[order], np.iinfo(np.uint32).max))
+
     def fill(table: pa.Table) -> pa.Table:
-        keys, counts = (table[name].to_numpy() for name in ("key", "n"))
-        return pa.table({"block": table["block"][:1], "bits": [CountFilter.filled(keys.view(np.uint64), counts, size)]})
-
-    counted = _batch_counts(docs, text, lambda tokens: np.r_[_mixed(tokens), pair_keys(tokens)])
-    # The remainder of the key as an unsigned number, as the filter computes it.
-    block = F.col("key").bitwiseAND(F.lit(blocks - 1)).alias("block")
-    filled = counted.select(block, "key", "n").repartition("block").groupBy("block", "key").agg(F.sum("n").alias("n")) \
-        .groupBy("block").applyInArrow(fill, "block long, bits binary").toArrow()
+        keys, n = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+                   for name, kind in (("keys", np.uint64), ("counts", np.uint32)))
+        keys, back = np.unique(keys, return_inverse=True)
+        bits = CountFilter.filled(keys, np.bincount(back, n).astype(np.int64), size)
+        return pa.table({"block": table["block"][:1], "bits": [bits]})
+
+    schema = "block long, keys binary, counts binary"
+    counted = _part_counts(docs, text, pair_keys, packed, schema).unionByName(words.mapInArrow(pack_words, schema))
+    filled = counted.groupBy("block").applyInArrow(fill, "block long, bits binary").toArrow()
     table = np.zeros((blocks, size), np.uint8)
     for at, bits in zip(filled["block"].to_pylist(), filled["bits"]):
         table[at] = np.frombuffer(bits.as_buffer(), np.uint8)
@@ -165,26 +190,26 @@ def _log_likelihoods(tokens: np.ndarray, model: LanguageModel) -> np.ndarray:
         distinct, back = np.unique(keys, return_inverse=True)
         return model.filter.counts(distinct)[back]
 
-    single = looked_up(_mixed(tokens))
+    single = looked_up(tokens)
     alone = (single + 1) / (model.tokens + model.words + 1)
     before = np.r_[np.uint64(END), tokens[:-1]]
-    context = np.r_[looked_up(_mixed(before[:1])), single[:-1]]
+    context = np.r_[looked_up(before[:1]), single[:-1]]
     return np.log10((np.minimum(looked_up(pair_keys(tokens)), context) + PRIOR * alone) / (context + PRIOR))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """Learn a model from ``training`` and score every document with it.
 
-    Returns ``row`` (the document's own columns), ``n_tokens`` (words and one end), ``n_known``
+    Returns ``row`` (the document's other columns), ``n_tokens`` (words and one end), ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (log10 likelihood under exact
     add-one word frequencies) and ``score`` (log10 likelihood under the model).  A null text is
     an empty one and consists of its end.  Rows that repeat are scored alike; without any
     training text all words are equally unknown.
     """
-    counts = stored(_batch_counts(training, text, lambda tokens: tokens).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stored(_word_counts(training, text), "word-counts")
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     model = docs.sparkSession.sparkContext.broadcast(
-        LanguageModel(_build_filter(training, text, tokens), *_frequent(counts, FREQUENT_WORDS), tokens, words))
+        LanguageModel(_build_filter(training, text, counts, tokens), *_frequent(counts, FREQUENT_WORDS), tokens, words))
 
     def annotate(texts: list[bytes]) -> list[pa.Array]:
         learned, results = model.value, []
