@@ -105,10 +105,13 @@ def share_percent(part: Column, whole: Column) -> Column:
 def exact_money_sum(col: Column) -> Column:
     """Sum of money values exact to the cent: added as decimals, returned as a double.
 
-    Double sums depend on the order rows arrive in; decimal sums do not.  NULLs are skipped and
-    the sum of no values is NULL.
+    Double sums depend on the order rows arrive in; decimal sums do not.  Values of 1e20 and more
+    don't fit and are added as doubles.  NULLs are skipped and the sum of no values is NULL.
     """
-    return F.sum(col.cast("decimal(18,2)")).cast("double")
+    fits = F.abs(col) < F.lit(1e20)
+    exact = F.sum(F.when(fits, col).cast("decimal(24,2)")).cast("double")
+    huge = F.sum(F.when(~fits, col))
+    return F.coalesce(exact + huge, exact, huge)
 
 
 def is_test_user(user: Column, test_user: str = TEST_USER) -> Column:

@@ -11,16 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.schemas import EVENT_PARAMS
-from tallyline.sources.tables import spread_small_scan
 
+# The text is read inside an object that ends with a marker, so that text after the list is noticed.
+_WRAPPED = T.StructType([T.StructField("params", EVENT_PARAMS), T.StructField("complete", T.BooleanType())])
+# A plain decimal number, as opposed to the suffixes, hexadecimal digits and words that a cast accepts.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Blank characters allowed around the list brackets.
 _BLANKS = " \t\r\n"
 
 
+def _parsed(text: Column) -> Column:
+    """The text's entries with a marker that is true only if the list was the whole text."""
+    return F.from_json(F.concat(F.lit('{"params":'), text, F.lit(',"complete":true}')), _WRAPPED)
+
+
 def readable_params(text: Column, parsed: Column) -> Column:
-    """``parsed`` when ``text`` is a readable list, else NULL.
+    """The entries in ``parsed`` when ``text`` is a readable list, else NULL.
 
     Readable means: a list (``[...]``, possibly empty) whose every element is an object with a
     key and an object value.  ``from_json`` alone is too lenient for this: it wraps a lone
@@ -28,8 +37,8 @@ def readable_params(text: Column, parsed: Column) -> Column:
     """
     trimmed = F.btrim(text, F.lit(_BLANKS))
     is_list = trimmed.startswith("[") & trimmed.endswith("]")
-    entries_ok = F.forall(parsed, lambda e: e["key"].isNotNull() & e["value"].isNotNull())
-    return F.when(is_list & entries_ok, parsed)
+    entries_ok = F.forall(parsed["params"], lambda e: e["key"].isNotNull() & e["value"].isNotNull())
+    return F.when(is_list & parsed["complete"] & entries_ok, parsed["params"])
 
 
 def parse_event_params(text: Column) -> Column:
@@ -38,7 +47,7 @@ def parse_event_params(text: Column) -> Column:
     As a single column expression this evaluates ``from_json`` twice; DataFrame code should
     use ``with_parsed_params``, which parses each row once.
     """
-    return readable_params(text, F.from_json(text, EVENT_PARAMS))
+    return readable_params(text, _parsed(text))
 
 
 def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col: str = "params") -> DataFrame:
@@ -49,18 +58,13 @@ def with_parsed_params(df: DataFrame, text_col: str = "event_params", params_col
     it, which would parse the text a second time; it cannot push a filter on a generator's
     output below the generator, so the parse stays single however the result is filtered.
     """
-    raw = F.struct(F.from_json(F.col(text_col), EVENT_PARAMS).alias("_raw_params"))
-    generated = spread_small_scan(df).select("*", F.inline(F.array(raw)))
+    raw = F.struct(_parsed(F.col(text_col)).alias("_raw_params"))
+    generated = df.select("*", F.inline(F.array(raw)))
     return generated.withColumn(params_col, readable_params(F.col(text_col), F.col("_raw_params"))).drop(
         "_raw_params"
     )
 
 
-def is_readable(params: Column) -> Column:
-    """True when the parsed parameters are a readable list (see ``parse_event_params``)."""
-    return params.isNotNull()
-
-
 def _usable_with_key(params: Column, key: str) -> Column:
     """Entries with ``key`` holding a string or double value, in list order; int-only entries are skipped."""
     return F.filter(
@@ -84,7 +88,8 @@ def param_double(params: Column, key: str) -> Column:
     numbers = F.transform(
         _usable_with_key(params, key),
         lambda e: F.when(
-            e["value"]["string_value"].isNotNull(), e["value"]["string_value"].try_cast("double")
+            e["value"]["string_value"].isNotNull(),
+            F.when(e["value"]["string_value"].rlike(_NUMBER), e["value"]["string_value"].try_cast("double")),
         ).otherwise(e["value"]["double_value"]),
     )
     return F.try_element_at(numbers, F.lit(-1))

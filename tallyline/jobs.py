@@ -32,9 +32,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
 
 
 def _built_once(spark: SparkSession, name: str, fingerprint: str, build) -> DataFrame:
-    """The committed table ``name`` for this input fingerprint, building it on first use."""
+    """The committed table ``name`` for this input fingerprint, building it on first use.
+
+    Only tables of the running application are reused, never those that other code may have built.
+    """
     store = default_store(spark)
-    table = f"derived/{name}/{fingerprint}"
+    table = f"derived/{spark.sparkContext.applicationId}/{name}/{fingerprint}"
     if store.exists(table):
         return store.read(table)
     return store.write(build(), table)
@@ -350,14 +353,14 @@ def run_export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incremental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch-by-batch reconciliation kept under a state folder of its own per data folder."""
+    """Batch-by-batch reconciliation with a state folder of its own per application and data folder."""
     import hashlib
 
     from tallyline.plans.incremental import IncrementalReconciliation
     from tallyline.sources.store import TableStore
 
     t = _inputs(spark, data_dir)
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{spark.sparkContext.applicationId} {data_dir.rstrip('/')}".encode()).hexdigest()[:12]
     store = TableStore(spark, f"{default_store(spark).root}/incremental/{tag}")
     job = IncrementalReconciliation(spark, store)
     return job.run(t.web_events(), t.opportunities(), t.opportunity_changes())

@@ -45,9 +45,8 @@ def amount_mismatches(recon: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Matched rows whose web value and CRM amount disagree (one missing, or apart by >= a cent)."""
     web, crm = F.col("ga4_booking_value"), F.col("sf_booking_value")
     one_missing = web.isNull() != crm.isNull()
-    # Compare in cents so that 0.1 + 0.2 style float noise cannot decide a one-cent boundary.
-    cents_apart = F.abs(F.round(web * F.lit(100.0)) - F.round(crm * F.lit(100.0)))
-    differ = web.isNotNull() & crm.isNotNull() & (cents_apart >= F.lit(round(tolerance * 100)))
+    # Round off 0.1 + 0.2 style float noise, which could decide a one-cent boundary.
+    differ = F.round(F.abs(web - crm), 6) >= F.lit(tolerance)
     return filter_by_status(recon, C.MATCHED).where(one_missing | differ).select(
         "date", "transaction_id", "ga4_booking_value", "sf_booking_value", "booking_source",
         C.round_2(web - crm).alias("difference"),
@@ -185,7 +184,7 @@ AMOUNT_MISMATCHES_SQL_BODY = """SELECT date, transaction_id, ga4_booking_value,
   round(ga4_booking_value - sf_booking_value, 2) AS difference
 FROM recon WHERE match_status = 'matched'
   AND ((ga4_booking_value IS NULL) <> (sf_booking_value IS NULL)
-       OR abs(round(ga4_booking_value * 100) - round(sf_booking_value * 100)) >= 1)"""
+       OR round(abs(ga4_booking_value - sf_booking_value), 6) >= 0.01::DOUBLE)"""
 
 EXCLUDED_CRM_SQL = """excluded AS (
   SELECT confirmation_number AS transaction_id, count(*) AS crm_rows,

@@ -1,27 +1,15 @@
 """Match conformed web purchases with conformed CRM rows by exact transaction id.
 
 The result is a full outer join: every (web row, CRM row) pair sharing a key, plus each row
-without a partner once.  At scale a single key can hold a large share of the rows (a
-placeholder id, a test id, a resent purchase), and a plain full outer join would put all of
-that key's pairs in one task; adaptive execution does not split skewed full outer joins.
-So the match is planned in three parts:
-
-* a key-only pre-aggregation counts each key's rows on both sides (partial aggregation
-  combines on the map side) and brings the few *hot* keys whose pairs would overload one task
-  to the driver, at most ``MAX_HOT_KEYS`` of them;
-* all other keys go through one full outer join, which shuffles each side exactly once;
-* hot keys present on both sides are paired by a salted join: the larger side is spread over
-  ``salt_buckets`` buckets by row position and the smaller side is copied into every bucket,
-  so their pairs are produced by many tasks.  Hot keys present on one side only need no join.
-
-CRM rows without a key can never match and bypass the joins instead of all hashing into one
-partition.
+without a partner once.  A single key can hold a large share of the rows (a
+placeholder id, a test id, a resent purchase), and adaptive execution does not split skewed full
+outer joins.  So the match is an inner join plus, from each side, the rows whose key the other
+side lacks: both kinds of join can be split, and they share the shuffles of the two sides.  CRM
+rows without a key can never match and bypass the joins.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,90 +24,21 @@ CRM_COLUMNS = [
 ]
 
 
-# A key is hot when its estimated pair output (web rows x CRM rows) reaches this many rows.
-HOT_KEY_PAIRS = 2_000_000
-# Bound on the number of hot keys brought to the driver; the heaviest ones are taken.
-MAX_HOT_KEYS = 10_000
-DEFAULT_SALT_BUCKETS = 64
-
-
-def key_loads(web: DataFrame, crm: DataFrame, min_rows: int = 0) -> DataFrame:
-    """Per key: web rows ``m``, CRM rows ``n`` and the pair output ``load`` of its join.
-
-    With ``min_rows``, only keys holding at least that many rows on one side are returned;
-    the per-side counts are filtered before they meet, so the join sees a handful of keys.
-    """
-    m = web.groupBy(F.col("w_key").alias("key")).agg(F.count(F.lit(1)).alias("m"))
-    n = crm.where(F.col("c_key").isNotNull()).groupBy(F.col("c_key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    candidates = (
-        m.where(F.col("m") >= F.lit(min_rows)).select("key")
-        .unionByName(n.where(F.col("n") >= F.lit(min_rows)).select("key"))
-        .distinct()
-    )
-    both = candidates.join(m, "key", "left").join(n, "key", "left").select(
-        "key", F.coalesce(F.col("m"), F.lit(0)).alias("m"), F.coalesce(F.col("n"), F.lit(0)).alias("n")
-    )
-    return both.withColumn("load", F.greatest(F.col("m"), F.lit(1)) * F.greatest(F.col("n"), F.lit(1)))
-
-
-def find_hot_keys(web: DataFrame, crm: DataFrame, hot_pairs: int = HOT_KEY_PAIRS) -> list[tuple[str, int, int]]:
-    """The keys (with their web and CRM row counts) whose pair output reaches ``hot_pairs``.
-
-    A key's load is max(m, 1) x max(n, 1), so a hot key holds at least ceil(sqrt(hot_pairs))
-    rows on one side; only such keys are looked up on the other side.
-    """
-    floor = math.isqrt(max(hot_pairs, 1) - 1) + 1
-    hot = key_loads(web, crm, floor).where(F.col("load") >= F.lit(hot_pairs))
-    rows = hot.orderBy(F.desc("load")).limit(MAX_HOT_KEYS).collect()
-    return [(r.key, r.m, r.n) for r in rows]
-
-
 def _null_side(df: DataFrame, columns: list[str]) -> list:
     types = {f.name: f.dataType for f in df.schema.fields}
     return [F.lit(None).cast(types[c]).alias(c) for c in columns]
 
 
-def _salted_pairs(big: DataFrame, small: DataFrame, big_key: str, small_key: str, buckets: int) -> DataFrame:
-    """Inner pairs of ``big`` and ``small`` on the key, spread over ``buckets`` tasks per key."""
-    salted = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
-    copied = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
-    on = (F.col(big_key) == F.col(small_key)) & (salted["_salt"] == copied["_salt"])
-    return salted.join(copied, on, "inner").select(*WEB_COLUMNS, *CRM_COLUMNS)
-
-
-def match_pairs(web: DataFrame, crm: DataFrame, hot_pairs: int = HOT_KEY_PAIRS,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+def match_pairs(web: DataFrame, crm: DataFrame) -> DataFrame:
     """Rows of the full outer join of conformed sides, with both sides' columns."""
-    crm_keyed = crm.where(F.col("c_key").isNotNull())
-    crm_unkeyed = crm.where(F.col("c_key").isNull()).select(*_null_side(web, WEB_COLUMNS), *CRM_COLUMNS)
-    hot = find_hot_keys(web, crm, hot_pairs)
-    hot_keys = [k for k, _, _ in hot]
-
-    normal_web = web.where(~F.col("w_key").isin(hot_keys)) if hot_keys else web
-    normal_crm = crm_keyed.where(~F.col("c_key").isin(hot_keys)) if hot_keys else crm_keyed
-    pairs = normal_web.join(normal_crm, F.col("w_key") == F.col("c_key"), "full_outer").select(
-        *WEB_COLUMNS, *CRM_COLUMNS
-    )
-    if hot_keys:
-        web_salted = [k for k, m, n in hot if m >= n and n > 0]
-        crm_salted = [k for k, m, n in hot if n > m and m > 0]
-        web_alone = [k for k, m, n in hot if n == 0]
-        crm_alone = [k for k, m, n in hot if m == 0]
-        if web_salted:
-            pairs = pairs.unionByName(_salted_pairs(
-                web.where(F.col("w_key").isin(web_salted)), crm_keyed.where(F.col("c_key").isin(web_salted)),
-                "w_key", "c_key", salt_buckets))
-        if crm_salted:
-            pairs = pairs.unionByName(_salted_pairs(
-                crm_keyed.where(F.col("c_key").isin(crm_salted)), web.where(F.col("w_key").isin(crm_salted)),
-                "c_key", "w_key", salt_buckets))
-        if web_alone:
-            pairs = pairs.unionByName(
-                web.where(F.col("w_key").isin(web_alone)).select(*WEB_COLUMNS, *_null_side(crm, CRM_COLUMNS)))
-        if crm_alone:
-            pairs = pairs.unionByName(
-                crm_keyed.where(F.col("c_key").isin(crm_alone)).select(*_null_side(web, WEB_COLUMNS), *CRM_COLUMNS))
-    return pairs.unionByName(crm_unkeyed)
+    keyed = crm.where(F.col("c_key").isNotNull())
+    same_key = F.col("w_key") == F.col("c_key")
+    matched = web.join(keyed, same_key, "inner").select(*WEB_COLUMNS, *CRM_COLUMNS)
+    web_only = web.join(keyed.select("c_key").distinct(), same_key, "left_anti").select(
+        *WEB_COLUMNS, *_null_side(crm, CRM_COLUMNS))
+    crm_only = keyed.join(web.select("w_key").distinct(), same_key, "left_anti").unionByName(
+        crm.where(F.col("c_key").isNull())).select(*_null_side(web, WEB_COLUMNS), *CRM_COLUMNS)
+    return matched.unionByName(web_only).unionByName(crm_only)
 
 
 def reconciliation_columns(pairs: DataFrame) -> DataFrame:
@@ -145,26 +64,20 @@ def reconciliation_columns(pairs: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(staged_web: DataFrame, opportunities: DataFrame, hot_pairs: int = HOT_KEY_PAIRS,
-              salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Reconciliation table from staged web purchases and raw CRM opportunities.
-
-    ``hot_pairs`` and ``salt_buckets`` tune the hot-key split (see the module notes); they
-    never change the result.
-    """
+def reconcile(staged_web: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Reconciliation table from staged web purchases and raw CRM opportunities."""
     return reconciliation_columns(
-        match_pairs(conform_events(staged_web), conform_opportunities(opportunities), hot_pairs, salt_buckets)
+        match_pairs(conform_events(staged_web), conform_opportunities(opportunities))
     )
 
 
-def reconcile_compact(staged_web: DataFrame, opportunities: DataFrame, hot_pairs: int = HOT_KEY_PAIRS,
-                      salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+def reconcile_compact(staged_web: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Short form of the match with the simpler labels of the published query.
 
     A CRM row without a key counts as ``sf_only``; click ids are ``gclid_matched``,
     ``gclid_lost_in_sf`` (web id present, CRM id missing) or ``no_gclid`` for everything else.
     """
-    pairs = match_pairs(conform_events(staged_web), conform_opportunities(opportunities), hot_pairs, salt_buckets)
+    pairs = match_pairs(conform_events(staged_web), conform_opportunities(opportunities))
     w_key, w_g, c_g = F.col("w_key"), F.col("w_gclid"), F.col("c_gclid")
     return pairs.select(
         F.coalesce(w_key, F.col("c_key")).alias("transaction_id"),

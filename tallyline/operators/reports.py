@@ -113,9 +113,9 @@ def _revenue_columns() -> list[Column]:
 
 
 def _with_variance(df: DataFrame) -> DataFrame:
-    diff = (
-        F.col("total_ga4_revenue").cast("decimal(28,2)") - F.col("total_sf_revenue").cast("decimal(28,2)")
-    ).cast("double")
+    web, crm = F.col("total_ga4_revenue"), F.col("total_sf_revenue")
+    exact = (web.try_cast("decimal(37,2)") - crm.try_cast("decimal(37,2)")).cast("double")
+    diff = F.coalesce(exact, web - crm)
     return df.withColumn("revenue_difference", diff).withColumn(
         "diff_percentage", C.share_percent(F.col("revenue_difference"), F.col("total_ga4_revenue"))
     )

@@ -158,18 +158,12 @@ class DailyReconciliation:
     def run(self) -> DataFrame:
         """All steps; returns the stored match summary.
 
-        Staging comes first; the quality summary and the match then run side by side, and the
-        reports follow the match.
+        The steps run in order: staging, the quality summary, the match and its reports.
         """
         staged_web = self.stage_web_events()
         staged_crm = self.stage_opportunities()
-        # the quality summary and the match read the same staged tables and are independent
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            quality_done = pool.submit(self.quality_checks, staged_web, staged_crm)
-            recon_done = pool.submit(self.build_reconciliation, staged_web, staged_crm)
-            quality_done.result()
-            recon = recon_done.result()
-        self.write_reports(recon)
+        self.quality_checks(staged_web, staged_crm)
+        self.write_reports(self.build_reconciliation(staged_web, staged_crm))
         return self.store.read("reports/match_summary").orderBy(
             F.desc("record_count"), F.asc_nulls_last("match_status")
         )

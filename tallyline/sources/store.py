@@ -78,7 +78,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def child_tables(self, prefix: str) -> list[str]:
         """Names of the tables directly under ``prefix`` that have a committed version."""

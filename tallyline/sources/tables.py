@@ -33,22 +33,6 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, name:
     return check_schema(spark.read.parquet(path), declared, name)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are cores.
-
-    Parquet splits by row group, so a small file written as one row group is read by a
-    single task, and CPU-heavy steps after it (parameter parsing) would run on one core.  A
-    round-robin repartition fixes that for such inputs; it sits after any filter and column
-    pruning, so only the rows and columns to be parsed move.  A large input already has far
-    more partitions than cores and is returned untouched, so no shuffle is added at scale.
-    Streams are returned untouched: their micro-batches are sized by the trigger.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (name, length, modification time).
 

@@ -21,6 +21,12 @@ CASES = [
     ("[{'key': 'value', 'value': {'string_value': '863.00'}}]", True, None, 863.0),
     ("[{'key': 'value', 'value': {'string_value': 'n/a'}}]", True, None, None),
     ("[{'key': 'value', 'value': {'int_value': 155}}]", True, None, None),
+    ("[{'key': 'value', 'value': {'string_value': ' -1.5e2 '}}]", True, None, -150.0),
+    ("[{'key': 'value', 'value': {'string_value': '12d'}}]", True, None, None),
+    ("[{'key': 'value', 'value': {'string_value': '0x1p3'}}]", True, None, None),
+    ("[{'key': 'value', 'value': {'string_value': 'NaN'}}]", True, None, None),
+    ("[] junk]", False, None, None),
+    ("[{'key': 'value', 'value': {'int_value': 1}}] [{'key']", False, None, None),
     ("[]", True, None, None),
     (" [ ] ", True, None, None),
     ("[{'key': 'transaction_id', 'value': {'string", False, None, None),

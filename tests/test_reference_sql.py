@@ -109,18 +109,13 @@ def test_against_reference_sql_on_odd_rows(spark, name):
     _compare(spark, odd, name)
 
 
-@pytest.mark.parametrize("hot_pairs", [1, 4])
-def test_hot_key_split_gives_the_same_match(spark, sf001, hot_pairs):
-    """With a tiny threshold many keys take the salted or one-sided path; the result must not change."""
-    from tallyline.operators.reconcile import conform_events, conform_opportunities, find_hot_keys
-    from tallyline.operators.reconcile import reconcile as reconcile_fn
-    from tallyline.operators.staging import stage_web_purchases
-    from tallyline.sources.tables import InputTables
-
-    t = InputTables(spark, sf001)
-    staged = stage_web_purchases(t.web_events())
-    hot = find_hot_keys(conform_events(staged), conform_opportunities(t.opportunities()), hot_pairs)
-    assert hot
-    df = reconcile_fn(staged, t.opportunities(), hot_pairs=hot_pairs, salt_buckets=3)
-    cols, expected = duck_rows(duckdb_over(sf001), reconcile.BUILD_RECONCILIATION_SQL)
-    assert multiset_diff(spark_rows(df), expected) == ([], [])
+def test_heavy_key_on_each_side_keeps_all_pairs_and_lone_rows(spark):
+    """One key holds most rows of both sides, others occur on one side only."""
+    from tallyline.operators.reconcile import CRM_COLUMNS, WEB_COLUMNS, match_pairs
+
+    web = spark.createDataFrame([("hot",)] * 300 + [("web",)] * 2, "w_key string").selectExpr(
+        *(c if c == "w_key" else f"cast(null as string) {c}" for c in WEB_COLUMNS))
+    crm = spark.createDataFrame([("hot",)] * 200 + [("crm",)] * 3 + [(None,)] * 4, "c_key string").selectExpr(
+        *(c if c == "c_key" else f"cast(null as string) {c}" for c in CRM_COLUMNS))
+    counts = {(r.w_key, r.c_key): r["count"] for r in match_pairs(web, crm).groupBy("w_key", "c_key").count().collect()}
+    assert counts == {("hot", "hot"): 60_000, ("web", None): 2, (None, "crm"): 3, (None, None): 4}
