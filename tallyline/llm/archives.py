@@ -36,7 +36,7 @@ def resolve_revisits(pages: DataFrame, least_bytes: int, page_id: str, url: str,
 
     Of equal payloads of at least ``least_bytes`` bytes the one with the largest id is the
     original.  A revisit has no payload any more.  A null payload is an empty one.  Rows that
-    repeat the original's id are originals too; a page without an id is never referred to.
+    repeat the original's id are originals too; a page without an id may be a revisit but never an original.
     """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
@@ -45,7 +45,7 @@ def resolve_revisits(pages: DataFrame, least_bytes: int, page_id: str, url: str,
     headers = rows.select("page_id", "payload_digest").where(F.col("payload_bytes") >= least_bytes)
     originals = stored(headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                        .where("n > 1").drop("n"), "originals")
-    revisit = F.col("original") != F.coalesce("page_id", F.lit(-1) - F.col("original"))
+    revisit = ~F.col("original").eqNullSafe(F.col("page_id"))
     joined = rows.join(originals, "payload_digest", "left").withColumn("refers_to", F.when(revisit, F.col("original")))
     kept = F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload")
     return joined.select("page_id", "url", "payload_digest", "payload_bytes", "refers_to", kept)

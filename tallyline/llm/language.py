@@ -53,7 +53,7 @@ def _frequent(counts: DataFrame, name: str, most: int) -> dict[str, dict[str, in
 
 
 def _log_frequencies(table: dict[str, dict[str, int]], languages: list[str]) -> np.ndarray:
-    counts = np.array([[by.get(lang, 0) for lang in languages] for by in table.values()], float).reshape(-1, len(languages))
+    counts = np.array([[by.get(lang, 0) for lang in languages] for by in table.values()], float).reshape(len(table), len(languages))
     return np.log((counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * max(1, len(counts))))
 
 

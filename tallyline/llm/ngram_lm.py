@@ -29,7 +29,7 @@ PROBES, BITS_PER_ENTRY = 5, 8
 #: The filter's greatest size.  Of a corpus that needs more, the rarest n-grams stay out.
 FILTER_BYTES = 96 << 20
 #: Words with their exact counts that are sent to every worker; other words' counts are joined.
-FREQUENT_WORDS = 2_000_000
+FREQUENT_WORDS = 250_000
 #: How many sightings the one-word estimate is worth beside those of a word pair.
 PRIOR = 400.0
 
