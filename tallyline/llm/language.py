@@ -57,7 +57,7 @@ def _log_frequencies(table: dict[str, dict[str, int]], languages: list[str]) ->
     return np.log((counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * max(1, len(counts))))
 
 
-def train(labelled: DataFrame, documents: int = 20_000, words: int = 100_000, ngrams: int = 50_000,
+def train(labelled: DataFrame, documents: int = 20_000, words: int = 50_000, ngrams: int = 10_000,
           text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from about ``documents`` labelled documents, drawn by a hash of their text.
 
