@@ -4,7 +4,7 @@ The result is a full outer join: every (web row, CRM row) pair sharing a key, pl
 without a partner once.  A single key can hold a large share of the rows (a
 placeholder id, a test id, a resent purchase), and adaptive execution does not split skewed full
 outer joins.  So the match is an inner join plus, from each side, the rows whose key the other
-side lacks: both kinds of join can be split, and they share the shuffles of the two sides.  CRM
+side lacks: both kinds of join can be split, for the price of a second shuffle of each side.  CRM
 rows without a key can never match and bypass the joins.
 """
 
