@@ -19,6 +19,7 @@ from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.crm_history import CANDIDATES_SQL, current_state_sql_body, opportunities_as_of
 from tallyline.operators.staging import STAGED_WEB_SQL, parsed_events_sql
 from tallyline.operators.reconcile import reconcile, reconciliation_sql
+from tallyline.plans.daily_run import default_store
 
 ABSENT = "absent"
 
@@ -30,9 +31,13 @@ def arrived_by(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def reconciliation_as_of(events: DataFrame, snapshot: DataFrame, changes: DataFrame,
                          cutoff: dt.datetime) -> DataFrame:
-    """The 16-column reconciliation over the web rows and CRM state known at ``cutoff``."""
-    staged = staging.stage_web_purchases(arrived_by(events, cutoff))
-    return reconcile(staged, opportunities_as_of(snapshot, changes, cutoff))
+    """The 16-column reconciliation over the web rows and CRM state known at ``cutoff``.
+
+    Both sides are stored first, because the match reads each of them several times.
+    """
+    store = default_store(events.sparkSession)
+    staged = store.write(staging.stage_web_purchases(arrived_by(events, cutoff)), "as_of/web_purchases")
+    return reconcile(staged, store.write(opportunities_as_of(snapshot, changes, cutoff), "as_of/opportunities"))
 
 
 def key_statuses(recon: DataFrame) -> DataFrame:

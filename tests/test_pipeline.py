@@ -68,9 +68,9 @@ def test_plans_stay_in_the_jvm_and_parse_once(spark, sf001):
     for df in (staged, recon, jobs.run_event_param_key_profile(spark, sf001), jobs.run_daily_quality_trend(spark, sf001)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
-    # keys that are not hot meet in exactly one full outer join; keyless CRM rows bypass it
+    # heavy keys can be split: no full outer join, which adaptive execution leaves whole
     recon_plan = recon._jdf.queryExecution().optimizedPlan().toString()
-    assert recon_plan.count("Join FullOuter") == 1
+    assert (recon_plan.count("Join FullOuter"), recon_plan.count("Join Inner"), recon_plan.count("Join LeftAnti")) == (0, 1, 2)
 
 
 def test_bookings_survive_events_csv_and_staging(spark, sf001):
