@@ -71,13 +71,15 @@ class TableStore:
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         return f"{self.table_dir(name)}/{version}"
 
+    def write_version(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new version of ``name`` and return that version's folder."""
+        path = self.new_version_path(name)
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
+        return path
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return that version read back."""
-        path = self.new_version_path(name)
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        path = self.write_version(df, name, partition_by)
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def child_tables(self, prefix: str) -> list[str]:
