@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,12 +135,12 @@ class IncrementalReconciliation:
         for part, folder in enumerate(folders):
             if folder is not None and (parts is None or part in parts):
                 held.setdefault(folder, []).append(part)
-        rows = self.spark.createDataFrame([], schema)
+        if not held:
+            return self.spark.createDataFrame([], schema)
         stored = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
-        for folder, wanted in held.items():
-            found = self.spark.read.schema(stored).parquet(folder).where(F.col("part").isin(wanted))
-            rows = rows.unionByName(found.select(*schema.fieldNames()))
-        return rows
+        return reduce(DataFrame.unionByName, (
+            self.spark.read.schema(stored).parquet(folder).where(F.col("part").isin(wanted)).select(*schema.fieldNames())
+            for folder, wanted in held.items()))
 
     def _replace(self, folders: tuple[str | None, ...], parts: set[int], rows: DataFrame, key: str,
                  name: str) -> tuple[str | None, ...]:
