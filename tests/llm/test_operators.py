@@ -209,6 +209,25 @@ def test_text_scores(docs, empty, monkeypatch):
     assert ngram_lm.score_texts(docs, empty).where("n_known > 0").count() == 0
 
 
+@pytest.mark.parametrize("filter_bytes, error", [(0, 1e-4), (20_000, 0.04)])  # the filter rounds counts, the table doesn't
+def test_text_scores_count_what_the_filter_has_no_room_for(spark, monkeypatch, filter_bytes, error):
+    monkeypatch.setattr(ngram_lm, "FILTER_BYTES", filter_bytes)
+    draw = random.Random(8)
+    texts = [[f"w{int(draw.paretovariate(0.7)) % 3000}" for _ in range(100)] + [" "] for _ in range(300)]
+    pairs = Counter(pair for own in texts for pair in zip([" ", *own], own))
+    counts = Counter(word for own in texts for word in own)
+    size = sum(counts.values()) + len(counts) + 1
+
+    def likely(before, word):
+        prior = ngram_lm.PRIOR * (counts[word] + 1) / size
+        return np.log10((pairs[before, word] + prior) / (counts[before] + ngram_lm.PRIOR))
+
+    docs = spark.createDataFrame([(i, " ".join(own[:-1])) for i, own in enumerate(texts)], "doc_id long, text string")
+    for row in ngram_lm.score_texts(docs, docs).collect():
+        own = texts[row.row.doc_id]
+        assert row.score == pytest.approx(sum(map(likely, [" ", *own], own)), rel=error)
+
+
 def test_count_filter_returns_quantised_counts():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
     counts = np.random.default_rng(2).integers(1, 50, 5000)
