@@ -1,9 +1,10 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
 The classifier is a logistic regression over hashed word 1- and 2-grams.  It learns from altered
-copies of known notices and from ordinary paragraphs of the corpus.  How sure it must be of a
-family is calibrated on copies it hasn't seen; below that the licence is ``unknown``.  A family
-is reported only if one of its templates reads much like the paragraph.
+copies of known notices, of notices of various other licences, and from ordinary paragraphs of
+the corpus.  How sure it must be that a paragraph is a notice, and of its family, is calibrated on
+copies it hasn't seen.  A family is named only if one of its templates reads much like the
+paragraph; the licence of any other notice is ``unknown``.
 """
 
 from __future__ import annotations
@@ -52,10 +53,37 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "rights reserved": [
+        "All rights reserved.",
+        "Copyright by the authors. All rights reserved.",
+    ],
 }
+#: Notices of other licences, which teach the classifier what notices have in common.
+OTHER_NOTICES = [
+    "Licensed under the Eclipse Public License 2.0.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Distributed under the terms of the ISC licence.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Released under the zlib license.",
+    "This software is provided as-is, without any express or implied warranty.",
+    "This is free and unencumbered software released into the public domain.",
+    "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+    "Licensed under the European Union Public Licence.",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "This package is available under the Artistic License 2.0.",
+    "Made available under the Open Database License.",
+    "Contains public sector information licensed under the Open Government Licence v3.0.",
+    "No part of this publication may be reproduced or distributed without the prior written permission of the publisher.",
+    "Reproduction is prohibited without permission of the copyright holder.",
+    "Use of this software is governed by the licence agreement.",
+    "This text is proprietary and confidential. Unauthorised copying is prohibited.",
+    "Copyright held by the author. Used with permission.",
+]
+UNKNOWN = "unknown"
 #: Altered copies of each notice, and ordinary paragraphs, that the classifier learns from.
 COPIES, ORDINARY_PARAGRAPHS = 60, 5_000
-#: Share of unseen copies that may fall to ``unknown``.
+#: Share of unseen copies that may be missed, and that may fall to ``unknown``.
 MISSED = 0.01
 #: Share of word pairs, of the shorter text, that a paragraph and a template must have in common.
 SIMILARITY = 0.6
@@ -75,7 +103,7 @@ def paragraphs_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
+    rows = [(family, notice) for family, notices in [*NOTICES.items(), (UNKNOWN, OTHER_NOTICES)] for notice in notices]
     return spark.createDataFrame(rows, "family string, paragraph string")
 
 
@@ -90,6 +118,7 @@ def _altered(templates: DataFrame) -> DataFrame:
 class LicenceClassifier:
     model: LogisticRegressionModel
     families: list[str]  # by class number; class 0 is ordinary text
+    noticed: float  # probability from which a paragraph counts as a notice
     surest: float  # probability from which a family counts as known
 
 
@@ -98,7 +127,7 @@ def train(paragraphs: DataFrame) -> LicenceClassifier:
 
     Paragraphs that share a word pair with a notice are left out of the ordinary ones.
     """
-    spark, families = paragraphs.sparkSession, ["", *sorted(NOTICES)]
+    spark, families = paragraphs.sparkSession, ["", *sorted(NOTICES), UNKNOWN]
     templates = _features(_templates(spark))
     pairs = sorted({pair for row in templates.select("pairs").collect() for pair in row["pairs"]})
     share = min(1.0, ORDINARY_PARAGRAPHS / max(1, paragraphs.count()))
@@ -109,9 +138,11 @@ def train(paragraphs: DataFrame) -> LicenceClassifier:
     notices = _features(_altered(_templates(spark))).select("features", number.alias("label"), "copy")
     rows = stored(ordinary.unionByName(notices), "licence-training")
     model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=25).fit(rows.where("copy % 4 != 1"))
+    chances = vector_to_array("probability")
     unseen = model.transform(rows.where("copy % 4 = 1")).select(
-        F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1).alias("sure"))
-    return LicenceClassifier(model, families, unseen.agg(F.percentile("sure", F.lit(MISSED))).first()[0])
+        (1 - chances[0]).alias("notice"),
+        F.when(F.col("label") < len(families) - 1, F.element_at(chances, F.col("label").cast("int") + 1)).alias("sure"))
+    return LicenceClassifier(model, families, *unseen.agg(*(F.percentile(name, F.lit(MISSED)) for name in ("notice", "sure"))).first())
 
 
 def _likeness(pairs: Column, others: Column) -> Column:
@@ -123,20 +154,23 @@ def licence_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Every paragraph that is a licence notice.
 
     Returns ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``similarity`` to the
-    closest template of that family, and the ``paragraph``.  A notice of which the classifier
-    isn't sure, or which reads unlike its family's templates, has the family ``unknown`` if it
-    resembles some template at all; other paragraphs are ordinary text.  Null and empty texts
-    have no paragraphs; repeated rows are reported each.
+    closest template of the likeliest family, and the ``paragraph``.  A notice of another licence,
+    of whose family the classifier isn't sure, or which reads unlike its family's templates, has
+    the family ``unknown``; its probability is that of being a notice at all.  Null and empty
+    texts have no paragraphs; repeated rows are reported each.
     """
     paragraphs = paragraphs_of(docs, doc_id, text)
     classifier = train(paragraphs)
-    scored = classifier.model.transform(_features(paragraphs)).where("prediction > 0")
-    families = F.array(*map(F.lit, classifier.families))
-    found = scored.select("doc_id", "line", "paragraph", "pairs", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"),
-                          F.array_max(vector_to_array("probability")).alias("probability"))
+    chances = vector_to_array("probability")
+    scored = classifier.model.transform(_features(paragraphs)).select("doc_id", "line", "paragraph", "pairs", chances.alias("chances"))
+    notices = scored.withColumn("notice", 1 - F.col("chances")[0]).where(F.col("notice") >= classifier.noticed)
+    families, own = F.array(*map(F.lit, classifier.families[1:])), F.slice("chances", 2, len(classifier.families))
+    found = notices.withColumn("sure", F.array_max(own)).withColumn(
+        "family", F.element_at(families, F.array_position(own, F.col("sure")).cast("int")))
     templates = _features(_templates(docs.sparkSession)).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
     compared = found.join(templates, "family").withColumn(
         "similarity", F.array_max(F.transform("templates", lambda other: _likeness(F.col("pairs"), other))))
-    known = (F.col("probability") >= classifier.surest) & (F.col("similarity") >= SIMILARITY)
-    return compared.where("similarity > 0").select(
-        "doc_id", "line", F.when(known, F.col("family")).otherwise("unknown").alias("family"), "probability", "similarity", "paragraph")
+    known = (F.col("family") != UNKNOWN) & (F.col("sure") >= classifier.surest) & (F.col("similarity") >= SIMILARITY)
+    return compared.select(
+        "doc_id", "line", F.when(known, F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(known, F.col("sure")).otherwise(F.col("notice")).alias("probability"), "similarity", "paragraph")

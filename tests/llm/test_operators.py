@@ -107,6 +107,13 @@ def test_licence_notices_are_found(spark, empty):
     assert licences.licence_notices(empty).count() == 0
 
 
+def test_notices_unlike_the_listed_families_are_found(spark):
+    plain = [f"{a} {b} {c} in plain words" for a in WORDS for b in WORDS for c in WORDS[:4]]
+    notices = {"All rights reserved.": "rights reserved", "Reproduction is prohibited without permission of the copyright holder.": "unknown"}
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate([*plain, *notices])), "doc_id long, text string"))
+    assert {r.paragraph: r.family for r in found.collect()} == notices
+
+
 @pytest.mark.parametrize("block_words", [20, 2_000_000])
 def test_passages_equal_a_window_search(spark, docs, texts, empty, monkeypatch, block_words):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
