@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm import archives, contamination, embeddings, language, licences, mixing, ngram_lm, shards, simhash, tokens
+from tallyline.llm import (archives, clusters, contamination, embeddings, language, licences, mixing, ngram_lm, quality_rules, search,
+                           shards, simhash, tokens)
 
 SHARDS = 40
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -90,3 +91,24 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, with the licence family of each."""
     return licences.licence_notices(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector, and how tight each cluster is."""
+    assigned, centroids = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, dimensions=64)
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(centroids, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(inertia, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for every benchmark item."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep by plain rules and by their likeness to documents labelled as good."""
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), good)
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
