@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import crm_history, investigation, monitoring, param_profile, quality, reports
+from tallyline.operators import bookings, browsing, crm_history, investigation, monitoring, param_profile, quality, reports
 from tallyline.operators import reshape, staging, truth
 from tallyline.functions.sqltext import with_ctes
 from tallyline.operators.reconcile import reconcile, reconcile_compact, reconciliation_sql
@@ -60,6 +60,24 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                        lambda: reconcile(staged_web_purchases(spark, data_dir), t.opportunities()))
 
 
+def deduplicated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One purchase per key, worked out once per version of the input files."""
+    return _built_once(spark, "purchase_dedup", _inputs(spark, data_dir).fingerprint("web_events"), lambda: run_purchase_dedup(spark, data_dir))
+
+
+def current_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM records after all changes, worked out once per version of the input files."""
+    t = _inputs(spark, data_dir)
+    return _built_once(spark, "current_opportunities", t.fingerprint("opportunities", "opportunity_changes"),
+                       lambda: crm_history.apply_opportunity_changes(t.opportunities(), t.opportunity_changes()))
+
+
+def browser_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web events with traffic source and click ids, parsed once per version of the input files."""
+    t = _inputs(spark, data_dir)
+    return _built_once(spark, "browser_trail", t.fingerprint("web_events"), lambda: browsing.browser_trail(t.web_events()))
+
+
 # --- staging and the daily run ---------------------------------------------------------------
 
 def run_stage_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +213,73 @@ def run_sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.sync_lag_percentiles(reconciliation(spark, data_dir))
 
 
+# --- browsing and bookings ----------------------------------------------------------------------
+
+def run_repair_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return browsing.repair_click_ids(deduplicated_purchases(spark, data_dir), current_opportunities(spark, data_dir),
+                                     browser_trail(spark, data_dir))
+
+
+def run_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return browsing.channel_revenue(deduplicated_purchases(spark, data_dir), current_opportunities(spark, data_dir),
+                                    browser_trail(spark, data_dir))
+
+
+def run_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return browsing.visit_funnel(browser_trail(spark, data_dir))
+
+
+def run_match_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    return bookings.match_without_key(staging.stage_web_purchases(t.web_events(), keep_ingested=True), t.opportunities())
+
+
+def run_unified_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the booking table and, as a table of its own, the rows whose key can't be used."""
+    t = _inputs(spark, data_dir)
+    store = default_store(spark)
+    staged = staging.stage_web_purchases(t.web_events(), keep_ingested=True)
+    crm = current_opportunities(spark, data_dir)
+    write_counted(store, bookings.rows_without_key(staged, crm), "bookings/without_key")
+    return write_counted(store, bookings.unified_bookings(staged, crm, t.properties()), "bookings/unified")
+
+
+def run_occupancy_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms sold per hotel and night; records whose stay can't be counted are stored beside it."""
+    stays = bookings.stays(current_opportunities(spark, data_dir), _inputs(spark, data_dir).properties())
+    write_counted(default_store(spark), stays.where("not countable"), "bookings/stays_set_aside")
+    return bookings.occupancy_by_night(stays)
+
+
+def run_conversion_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the changed conversions as an upload file with a header, and return them."""
+    sent = bookings.conversion_uploads(deduplicated_purchases(spark, data_dir), _inputs(spark, data_dir).opportunities(),
+                                       current_opportunities(spark, data_dir))
+    rows = write_counted(default_store(spark), sent, "uploads/conversions")
+    csv_io.export_csv(default_store(spark), rows, "uploads/conversions_csv")
+    return rows
+
+
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    return bookings.revenue_bridge(staging.stage_web_purchases(t.web_events(), keep_ingested=True), current_opportunities(spark, data_dir))
+
+
+def run_opportunity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    history = crm_history.opportunity_history(t.opportunities(), t.opportunity_changes())
+    return write_counted(default_store(spark), history, "crm/opportunity_history")
+
+
+def run_export_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.export_anomalies(staged_web_purchases(spark, data_dir), _inputs(spark, data_dir).opportunities())
+
+
+def run_web_only_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _inputs(spark, data_dir)
+    return truth.web_only_by_property(reconciliation(spark, data_dir), t.true_bookings(), t.opportunities(), t.opportunity_changes())
+
+
 # --- data quality and parameters -------------------------------------------------------------
 
 def run_click_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

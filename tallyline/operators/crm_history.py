@@ -80,6 +80,30 @@ def opportunities_as_of(snapshot: DataFrame, changes: DataFrame, as_of: dt.datet
     return current_state(cands)
 
 
+def opportunities_delivered_by(snapshot: DataFrame, changes: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """CRM records as a run at ``cutoff`` knew them: edits delivered later have no effect, whenever they were made.
+
+    The snapshot has no delivery time; its rows count from their last edit on.
+    """
+    known = snapshot.where(F.col("last_modified_date") <= C.utc_wall_time_literal(cutoff))
+    return apply_opportunity_changes(known, changes.where(F.col("synced_at") <= C.instant_literal(cutoff)))
+
+
+def opportunity_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each record with its validity period; a deletion ends the version before it.
+
+    Of rows edited at the same instant the one with the highest ``precedence`` is the version, and
+    the same change applied twice is the same version.  The rows with ``valid_from <= T`` and
+    ``valid_to`` NULL or after ``T`` are the records as they stood at ``T``.
+    """
+    versions = candidates(snapshot, changes).groupBy("opportunity_id", "last_modified_date").agg(
+        F.max_by(F.struct(*CANDIDATE_COLUMNS), precedence()).alias("_version"))
+    following = Window.partitionBy("opportunity_id").orderBy("last_modified_date")
+    periods = versions.withColumn("valid_to", F.lead("last_modified_date").over(following)).where(~F.col("_version.is_deleted"))
+    copied = [c for c in RECORD_COLUMNS if c != "last_modified_date"]
+    return periods.select(*[f"_version.{c}" for c in copied], F.col("last_modified_date").alias("valid_from"), "valid_to")
+
+
 def stage_transitions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Count of stage moves (from, to) between consecutive versions of each record.
 
@@ -132,6 +156,12 @@ STAGE_TRANSITIONS_SQL_BODY = """SELECT from_stage, to_stage, count(*) AS transit
   WINDOW w AS (PARTITION BY opportunity_id ORDER BY last_modified_date, from_changes, change_id NULLS FIRST)
 ) WHERE n > 1 AND from_stage IS DISTINCT FROM to_stage GROUP BY from_stage, to_stage"""
 
+OPPORTUNITY_HISTORY_SQL = with_ctes(CANDIDATES_SQL, body="""SELECT * EXCLUDE (last_modified_date, from_changes, change_id, is_deleted, next),
+  last_modified_date AS valid_from, next AS valid_to
+FROM (SELECT *, lead(last_modified_date) OVER (PARTITION BY opportunity_id ORDER BY last_modified_date) AS next
+      FROM (SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY opportunity_id, last_modified_date
+              ORDER BY from_changes DESC, change_id DESC NULLS LAST) = 1))
+WHERE NOT is_deleted""")
 APPLY_OPPORTUNITY_CHANGES_SQL = with_ctes(CANDIDATES_SQL, body=current_state_sql_body())
 STAGE_TRANSITIONS_SQL = with_ctes(CANDIDATES_SQL, body=STAGE_TRANSITIONS_SQL_BODY)
 

@@ -10,7 +10,7 @@ the aggregation buffer, so precision costs directly in every partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import columns as C
@@ -188,6 +188,45 @@ def heavy_purchasers(events: DataFrame, k: int = 20, purchase: str = "purchase")
     return per_user.orderBy(F.desc("purchases"), F.asc("user_pseudo_id")).limit(k)
 
 
+EXPORT_MEASURES = ["rows", "revenue", "missing_key_pct", "missing_gclid_pct"]
+
+
+def daily_export_measures(staged_web: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Rows, revenue and shares of missing keys and click ids per side and date, as one row per measure."""
+    def measures(side: str, date: Column, key: str, click_id: str, value: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.lit(side).alias("side"), date.alias("date")).agg(
+            F.count("*").cast("double").alias("rows"), C.exact_money_sum(F.coalesce(value, F.lit(0.0))).alias("revenue"),
+            (F.count_if(F.col(key).isNull()) * 100.0 / F.count("*")).alias("missing_key_pct"),
+            (F.count_if(F.col(click_id).isNull()) * 100.0 / F.count("*")).alias("missing_gclid_pct"))
+
+    web_date = F.when(F.col("event_date").rlike(r"^\d{8}$"), F.try_to_timestamp("event_date", F.lit("yyyyMMdd")).cast("date"))
+    web = measures("web", web_date, "transaction_id", "gclid", "booking_value", staged_web).where("date is not null")
+    crm = measures("crm", F.to_date("created_date"), "confirmation_number", "gclid__c", "amount", opportunities)
+    return web.unionByName(crm).unpivot(["side", "date"], EXPORT_MEASURES, "metric", "metric_value")
+
+
+def export_anomalies(staged_web: DataFrame, opportunities: DataFrame, baseline_days: int = 14, deviations: float = 3.0) -> DataFrame:
+    """Every measure of every calendar date compared with the dates before it, on both sides.
+
+    Dates without rows count as 0 rows and revenue, so a missing delivery shows.  The baseline needs
+    ``baseline_days`` earlier dates with two or more values among them.
+    """
+    found = daily_export_measures(staged_web, opportunities)
+    span = found.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    kinds = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(metric).alias("metric")) for side in ("web", "crm") for metric in EXPORT_MEASURES])
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date")).select("date", F.inline(kinds))
+    counted = F.col("metric").isin("rows", "revenue")
+    values = days.join(found, ["side", "metric", "date"], "left").withColumn(
+        "metric_value", F.when(counted, F.coalesce("metric_value", F.lit(0.0))).otherwise(F.col("metric_value")))
+    before = Window.partitionBy("side", "metric").orderBy("date").rowsBetween(-baseline_days, -1)
+    full = (F.count("*").over(before) == baseline_days) & (F.count("metric_value").over(before) >= 2)
+    compared = values.withColumns({"baseline_mean": F.when(full, F.avg("metric_value").over(before)),
+                                   "baseline_sd": F.when(full, F.stddev_samp("metric_value").over(before))})
+    off = F.abs(F.col("metric_value") - F.col("baseline_mean"))
+    return compared.select("side", "metric", "date", "metric_value", "baseline_mean", "baseline_sd",
+                           ((off > deviations * F.col("baseline_sd")) & (off > 1e-6)).alias("is_anomaly"))
+
+
 # --- DuckDB reference statements (bodies over the ``staged_web``/``recon`` CTEs) --------------
 MATCH_RATE_BY_PROPERTY_SQL_BODY = """SELECT p.property_id, p.city, coalesce(sum(g.n), 0) AS crm_rows,
   coalesce(sum(g.m), 0) AS matched,
@@ -234,3 +273,22 @@ MATCH_RATE_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=MATCH_RATE_BY_SOURCE_SQL_
 GCLID_STATUS_BY_SOURCE_SQL = with_ctes(*RECON_CTES, body=GCLID_STATUS_BY_SOURCE_SQL_BODY)
 SYNC_LAG_DISTRIBUTION_SQL = with_ctes(*RECON_CTES, body=SYNC_LAG_DISTRIBUTION_SQL_BODY)
 CLICK_ID_POPULATION_RATE_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=CLICK_ID_POPULATION_RATE_SQL_BODY)
+
+EXPORT_ANOMALIES_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, """dated AS (
+  SELECT 'web' AS side, try_strptime(event_date, '%Y%m%d')::DATE AS date, transaction_id AS k, gclid AS g, booking_value AS v FROM staged_web
+  UNION ALL SELECT 'crm', created_date::DATE, confirmation_number, gclid__c, amount FROM opportunities
+)""", """measured AS (
+  SELECT d.date, s.side, count(x.side)::DOUBLE AS rows, coalesce(sum(x.v), 0) AS revenue,
+    count(*) FILTER (x.side IS NOT NULL AND x.k IS NULL) * 100.0 / nullif(count(x.side), 0) AS missing_key_pct,
+    count(*) FILTER (x.side IS NOT NULL AND x.g IS NULL) * 100.0 / nullif(count(x.side), 0) AS missing_gclid_pct
+  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM dated) d
+  CROSS JOIN (VALUES ('web'), ('crm')) s(side) LEFT JOIN dated x ON x.date = d.date AND x.side = s.side GROUP BY 1, 2
+)""", """long AS (
+  SELECT side, date, unnest(['rows', 'revenue', 'missing_key_pct', 'missing_gclid_pct']) AS metric,
+    unnest([rows, revenue, missing_key_pct, missing_gclid_pct]) AS metric_value FROM measured
+)""", """compared AS (
+  SELECT *, CASE WHEN count(*) OVER b = 14 AND count(metric_value) OVER b >= 2 THEN avg(metric_value) OVER b END AS baseline_mean,
+    CASE WHEN count(*) OVER b = 14 AND count(metric_value) OVER b >= 2 THEN stddev_samp(metric_value) OVER b END AS baseline_sd
+  FROM long WINDOW b AS (PARTITION BY side, metric ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)""", body="""SELECT side, metric, date, metric_value, baseline_mean, baseline_sd,
+  abs(metric_value - baseline_mean) > 3 * baseline_sd AND abs(metric_value - baseline_mean) > 1e-6 AS is_anomaly FROM compared""")

@@ -235,7 +235,7 @@ STAGE_OPPORTUNITIES_SQL = """SELECT opportunity_id, confirmation_number, created
   check_out_date, nights, amount, stage_name, booking_source, gclid__c, utm_source__c, utm_campaign__c,
   last_modified_date FROM opportunities"""
 
-PURCHASE_DEDUP_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body="""SELECT transaction_id, event_date,
+PURCHASE_DEDUP_SQL_BODY = """SELECT transaction_id, event_date,
   event_timestamp, user_pseudo_id, booking_value, gclid, utm_source, utm_campaign, copies
 FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies FROM staged_web
       WHERE transaction_id IS NOT NULL
@@ -243,4 +243,5 @@ FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies FROM stage
                                  ORDER BY event_timestamp, ingested_at, event_params, event_date NULLS FIRST,
                                           user_pseudo_id NULLS FIRST, booking_value NULLS FIRST,
                                           gclid NULLS FIRST, utm_source NULLS FIRST,
-                                          utm_campaign NULLS FIRST) = 1)""")
+                                          utm_campaign NULLS FIRST) = 1)"""
+PURCHASE_DEDUP_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=PURCHASE_DEDUP_SQL_BODY)

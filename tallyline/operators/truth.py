@@ -122,6 +122,23 @@ def web_keys_not_in_truth(staged_web: DataFrame, truth: DataFrame, test_user: st
     return per_key.join(truth.select("transaction_id"), "transaction_id", "left_anti")
 
 
+def web_only_by_property(recon: DataFrame, truth: DataFrame, opportunities: DataFrame, changes: DataFrame) -> DataFrame:
+    """Web bookings per true hotel, how many of them the match leaves web-only, and how many the CRM never held.
+
+    Each key counts once.  Keys of no true booking (tests, placeholders) are one row without hotel.
+    """
+    web = recon.where(F.col("match_status").isin(C.MATCHED, C.WEB_ONLY)).groupBy("transaction_id").agg(
+        F.max(F.col("match_status") == F.lit(C.WEB_ONLY)).alias("_web_only"))
+    ever = opportunities.select("confirmation_number").unionByName(changes.select("confirmation_number")).distinct()
+    hotels = truth.select(F.col("transaction_id").alias("_booked"), "hotel")
+    placed = web.join(hotels, F.col("transaction_id") == F.col("_booked"), "left").join(
+        ever, F.col("transaction_id") == F.col("confirmation_number"), "left")
+    counted = placed.groupBy("hotel").agg(
+        F.count("*").alias("web_bookings"), F.count_if("_web_only").alias("web_only"),
+        F.count_if(F.col("_web_only") & F.col("confirmation_number").isNull()).alias("never_in_crm"))
+    return counted.withColumn("web_only_pct", C.rounded_percent(F.col("web_only"), F.col("web_bookings")))
+
+
 # --- DuckDB reference statements (bodies over the ``staged_web``/``recon`` CTEs) --------------
 TRUTH_VALIDATION_SUMMARY_SQL_BODY = """SELECT booking_channel, count(*) AS bookings,
   count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM staged_web)) AS on_web,
@@ -161,3 +178,11 @@ TRUTH_VALIDATION_SUMMARY_SQL = with_ctes(*RECON_CTES, body=TRUTH_VALIDATION_SUMM
 MISSING_FROM_WEB_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=MISSING_FROM_WEB_SQL_BODY)
 CLICK_ID_TRACE_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=CLICK_ID_TRACE_SQL_BODY)
 WEB_KEYS_NOT_IN_TRUTH_SQL = with_ctes(PARSED_EVENTS_SQL, STAGED_WEB_SQL, body=WEB_KEYS_NOT_IN_TRUTH_SQL_BODY)
+
+WEB_ONLY_BY_PROPERTY_SQL = with_ctes(*RECON_CTES, body="""SELECT t.hotel, count(*) AS web_bookings, count(*) FILTER (web_only) AS web_only,
+  count(*) FILTER (web_only AND r.transaction_id NOT IN (
+    SELECT confirmation_number FROM opportunities WHERE confirmation_number IS NOT NULL
+    UNION ALL SELECT confirmation_number FROM opportunity_changes WHERE confirmation_number IS NOT NULL)) AS never_in_crm,
+  round(count(*) FILTER (web_only) * 100.0::DOUBLE / count(*) * 100) / 100 AS web_only_pct
+FROM (SELECT transaction_id, bool_or(match_status = 'ga4_only') AS web_only FROM recon WHERE match_status IN ('matched', 'ga4_only') GROUP BY 1) r
+LEFT JOIN true_bookings t USING (transaction_id) GROUP BY 1""")

@@ -1,7 +1,7 @@
 """Point-in-time reconciliation: what a daily run at a cut-off would have built.
 
-Web rows count as arrived by their ``ingested_at`` instant; CRM state is rebuilt from the
-snapshot and the change feed as it stood at the cut-off.  Two cut-offs give the status
+Web rows and CRM edits count from the instant at which they arrived, not from when they were made;
+CRM state is rebuilt from the snapshot and the edits delivered by the cut-off.  Two cut-offs give the status
 changes between two runs, the typical case being a late CRM record turning a web-only
 booking into a match.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import columns as C
 from tallyline.operators import staging
 from tallyline.functions.sqltext import with_ctes
-from tallyline.operators.crm_history import CANDIDATES_SQL, current_state_sql_body, opportunities_as_of
+from tallyline.operators.crm_history import CANDIDATES_SQL, current_state_sql_body, opportunities_delivered_by
 from tallyline.operators.staging import STAGED_WEB_SQL, parsed_events_sql
 from tallyline.operators.reconcile import reconcile, reconciliation_sql
 from tallyline.plans.daily_run import default_store
@@ -37,7 +37,7 @@ def reconciliation_as_of(events: DataFrame, snapshot: DataFrame, changes: DataFr
     """
     store = default_store(events.sparkSession)
     staged = store.write(staging.stage_web_purchases(arrived_by(events, cutoff)), "as_of/web_purchases")
-    return reconcile(staged, store.write(opportunities_as_of(snapshot, changes, cutoff), "as_of/opportunities"))
+    return reconcile(staged, store.write(opportunities_delivered_by(snapshot, changes, cutoff), "as_of/opportunities"))
 
 
 def key_statuses(recon: DataFrame) -> DataFrame:
@@ -74,20 +74,23 @@ def status_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
 # --- DuckDB reference statements -------------------------------------------------------------
 def reconciliation_as_of_sql(cutoff: dt.datetime) -> str:
     """Reference statement of ``reconciliation_as_of`` at a UTC cut-off."""
-    return with_ctes(CANDIDATES_SQL, *_as_of_ctes(cutoff, "run"), body="SELECT * FROM recon_run")
+    return with_ctes(*_as_of_ctes(cutoff, "run"), body="SELECT * FROM recon_run")
 
 
 def _as_of_ctes(cutoff: dt.datetime, tag: str) -> list[str]:
     wall = cutoff.replace(tzinfo=None) if cutoff.tzinfo is None else cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None)
     literal = wall.strftime("%Y-%m-%d %H:%M:%S")
     arrived = f"arrived_{tag} AS (SELECT * FROM web_events WHERE ingested_at <= TIMESTAMPTZ '{literal}+00:00')"
-    crm = f"crm_{tag} AS ({current_state_sql_body(literal)})"
+    delivered = CANDIDATES_SQL.replace("candidates AS (", f"candidates_{tag} AS (", 1).replace(
+        "FROM opportunities\n", f"FROM opportunities WHERE last_modified_date <= TIMESTAMP '{literal}'\n").replace(
+        "FROM opportunity_changes\n", f"FROM opportunity_changes WHERE synced_at <= TIMESTAMPTZ '{literal}+00:00'\n")
+    crm = f"crm_{tag} AS ({current_state_sql_body().replace('FROM candidates', f'FROM candidates_{tag}')})"
     parsed = parsed_events_sql(f"arrived_{tag}").replace("parsed_events AS (", f"parsed_{tag} AS (", 1)
     staged = STAGED_WEB_SQL.replace("staged_web AS (", f"staged_{tag} AS (", 1).replace(
         "FROM parsed_events WHERE", f"FROM parsed_{tag} WHERE")
     recon = reconciliation_sql(f"crm_{tag}").replace("recon AS (", f"recon_{tag} AS (", 1).replace(
         "FROM staged_web WHERE", f"FROM staged_{tag} WHERE")
-    return [arrived, crm, parsed, staged, recon]
+    return [arrived, delivered, crm, parsed, staged, recon]
 
 
 def status_changes_sql(earlier: dt.datetime, later: dt.datetime) -> str:
@@ -102,4 +105,4 @@ def status_changes_sql(earlier: dt.datetime, later: dt.datetime) -> str:
 FROM ({statuses.format(recon="recon_t1")}) a
 FULL OUTER JOIN ({statuses.format(recon="recon_t2")}) b ON a.transaction_id = b.transaction_id
 GROUP BY 1, 2"""
-    return with_ctes(CANDIDATES_SQL, *_as_of_ctes(earlier, "t1"), *_as_of_ctes(later, "t2"), body=body)
+    return with_ctes(*_as_of_ctes(earlier, "t1"), *_as_of_ctes(later, "t2"), body=body)

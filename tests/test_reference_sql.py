@@ -12,7 +12,7 @@ import pytest
 
 from tallyline import jobs
 from tallyline.operators import (
-    crm_history, investigation, monitoring, param_profile, quality, reconcile, reports, reshape, staging, truth,
+    bookings, browsing, crm_history, investigation, monitoring, param_profile, quality, reconcile, reports, reshape, staging, truth,
 )
 from tallyline.plans import daily_run
 from tallyline.sources import csv_io
@@ -76,6 +76,17 @@ CHECKED = {
     "export_raw_csv": (jobs.run_export_raw_csv, csv_io.EXPORT_RAW_CSV_SQL),
     "reconciliation_as_of": (jobs.run_reconciliation_as_of, jobs.RECONCILIATION_AS_OF_SQL),
     "status_changes_between_runs": (jobs.run_status_changes_between_runs, jobs.STATUS_CHANGES_BETWEEN_RUNS_SQL),
+    "repair_click_ids": (jobs.run_repair_click_ids, browsing.REPAIR_CLICK_IDS_SQL),
+    "channel_revenue": (jobs.run_channel_revenue, browsing.CHANNEL_REVENUE_SQL),
+    "visit_funnel": (jobs.run_visit_funnel, browsing.VISIT_FUNNEL_SQL),
+    "match_without_key": (jobs.run_match_without_key, bookings.MATCH_WITHOUT_KEY_SQL),
+    "unified_bookings": (jobs.run_unified_bookings, bookings.UNIFIED_BOOKINGS_SQL),
+    "occupancy_by_night": (jobs.run_occupancy_by_night, bookings.OCCUPANCY_BY_NIGHT_SQL),
+    "conversion_uploads": (jobs.run_conversion_uploads, bookings.CONVERSION_UPLOADS_SQL),
+    "revenue_bridge": (jobs.run_revenue_bridge, bookings.REVENUE_BRIDGE_SQL),
+    "opportunity_history": (jobs.run_opportunity_history, crm_history.OPPORTUNITY_HISTORY_SQL),
+    "export_anomalies": (jobs.run_export_anomalies, monitoring.EXPORT_ANOMALIES_SQL),
+    "web_only_by_property": (jobs.run_web_only_by_property, truth.WEB_ONLY_BY_PROPERTY_SQL),
 }
 
 # The odd tables carry NULLs, repeated rows and repeated keys; check the core queries there too.
@@ -83,6 +94,8 @@ ODD_CHECKED = [
     "stage_web_events", "quality_checks", "build_reconciliation", "apply_opportunity_changes",
     "duplicate_keys_both_sides", "daily_quality_trend", "purchase_dedup", "discrepancy_categories",
     "stage_transitions", "event_param_key_profile", "cancellation_matches", "click_id_trace",
+    "repair_click_ids", "channel_revenue", "visit_funnel", "match_without_key", "unified_bookings", "occupancy_by_night",
+    "conversion_uploads", "revenue_bridge", "opportunity_history", "export_anomalies", "web_only_by_property",
 ]
 
 
