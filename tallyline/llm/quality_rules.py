@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
+#: Trusted documents that the ratios are learned from at most, chosen by a hash of their ids; all documents are counted and judged.
+TRUSTED_DOCUMENTS = 100_000
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Words and runs of punctuation; case stays, since text in capitals is rarely prose.
@@ -31,21 +33,26 @@ def _characters(text: Column, left_out: str) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """Words in windows of three that occur twice or more, the first occurrence included."""
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - 2), lambda at: F.struct(
-        F.xxhash64(F.get(words, at - 1), F.get(words, at), F.get(words, at + 1)).alias("window"), at.alias("at")))
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - 2), lambda at: F.xxhash64(
+        F.get(words, at - 1), F.get(words, at), F.get(words, at + 1)))
 
     def covered(ordered: Column) -> Column:
         same = lambda one, other: F.coalesce(one["window"] == other["window"], F.lit(False))
         repeated = F.filter(ordered, lambda window, n: same(window, F.get(ordered, n - 1)) | same(window, F.get(ordered, n + 1)))
         return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
 
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(_once(F.array_sort(windows), covered)).cast("long")
+    def counted(found: Column) -> Column:
+        """Only texts that repeat a window need their windows in order."""
+        placed = F.transform(found, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+        return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(_once(F.array_sort(placed), covered))
+
+    return F.when(F.size(words) < 4, F.lit(0)).otherwise(_once(windows, counted)).cast("long")
 
 
 def rule_measures(text: Column) -> dict[str, Column]:
     """What the plain rules look at; a null text has no words."""
     text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    words = F.array_remove(F.split(F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE)), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE_SPACE, "") != "")
     return {
         "n_words": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
@@ -67,10 +74,11 @@ def buckets(text: Column) -> Column:
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> Column:
     """The log-likelihood ratio of every bucket between trusted documents and all documents, as a constant array.
 
-    Every document counts.  The fewer trusted documents there are, the nearer the ratios are to 0.
+    Only the bounded set of trusted ids is sent to the texts, which therefore stay where they are.  Every document counts.  The fewer trusted documents there are, the nearer the ratios are to 0.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).where("trusted_id is not null").distinct()
-    marked = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(ids, F.col("id") == F.col("trusted_id"), "left")
+    ids = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).where("trusted_id is not null").distinct().orderBy(
+        F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
+    marked = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
     counts = marked.select(F.col("trusted_id").isNotNull().alias("trusted"), F.explode(buckets(F.col("text"))).alias("bucket")).groupBy(
         "bucket").agg(F.count("*").alias("everywhere"), F.count_if("trusted").alias("in_trusted"))
     all_buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
