@@ -158,7 +158,7 @@ def instant_literal(value: dt.datetime) -> Column:
     """A timestamp (instant) literal; a naive ``value`` is read as UTC.  Independent of the session zone."""
     delta = _as_utc(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(micros))
+    return from_epoch_micros(F.lit(micros))
 
 
 def utc_wall_time_literal(value: dt.datetime) -> Column:

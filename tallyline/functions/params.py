@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from tallyline.schemas import EVENT_PARAMS
 
-# The text is read inside an object that ends with a marker, so that text after the list is noticed.
-_WRAPPED = T.StructType([T.StructField("params", EVENT_PARAMS), T.StructField("complete", T.BooleanType())])
+# The text is read as one element of a list that ends with an empty one, so that text after it is noticed.
+_WRAPPED = T.StructType([T.StructField("lists", T.ArrayType(EVENT_PARAMS))])
+# Keys that JSON may also hold without quotes, as a number, truth value, list or object.
+_MAYBE_NOT_TEXT = r"^(-?[0-9].*|true|false|[\[{].*)$"
 # A plain decimal number, as opposed to the suffixes, hexadecimal digits and words that a cast accepts.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Blank characters allowed around the list brackets.
@@ -24,21 +26,30 @@ _BLANKS = " \t\r\n"
 
 
 def _parsed(text: Column) -> Column:
-    """The text's entries with a marker that is true only if the list was the whole text."""
-    return F.from_json(F.concat(F.lit('{"params":'), text, F.lit(',"complete":true}')), _WRAPPED)
+    """The lists that the text holds, and an empty one; two in all if the text is one list."""
+    return F.from_json(F.concat(F.lit('{"lists":['), text, F.lit(",[]]}")), _WRAPPED)
+
+
+def _keys_are_text(text: Column) -> Column:
+    """Whether every key is quoted; reads the text again, so only for keys that leave a doubt."""
+    keys = F.try_parse_json(F.get_json_object(text, "$[*].key"))
+    return F.coalesce(F.schema_of_variant(keys).isin("STRING", "ARRAY<STRING>"), F.lit(False))
 
 
 def readable_params(text: Column, parsed: Column) -> Column:
     """The entries in ``parsed`` when ``text`` is a readable list, else NULL.
 
     Readable means: a list (``[...]``, possibly empty) whose every element is an object with a
-    key and an object value.  ``from_json`` alone is too lenient for this: it wraps a lone
+    text key and an object value.  ``from_json`` alone is too lenient for this: it wraps a lone
     object into a one-element array and nulls out a non-object value, so both are checked.
     """
     trimmed = F.btrim(text, F.lit(_BLANKS))
     is_list = trimmed.startswith("[") & trimmed.endswith("]")
-    entries_ok = F.forall(parsed["params"], lambda e: e["key"].isNotNull() & e["value"].isNotNull())
-    return F.when(is_list & parsed["complete"] & entries_ok, parsed["params"])
+    entries = F.get(parsed["lists"], F.lit(0))
+    entries_ok = F.forall(entries, lambda e: e["key"].isNotNull() & e["value"].isNotNull())
+    doubtful = F.exists(entries, lambda e: e["key"].rlike(_MAYBE_NOT_TEXT))
+    return F.when(is_list & (F.size(parsed["lists"]) == 2) & entries_ok
+                  & F.when(doubtful, _keys_are_text(text)).otherwise(F.lit(True)), entries)
 
 
 def parse_event_params(text: Column) -> Column:

@@ -11,6 +11,7 @@ the schema and checks the header names against it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline import schemas
@@ -20,7 +21,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": None,
     "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,7 +35,7 @@ _NULL_MARKER = "\u0000"
 
 
 def _writer_options() -> dict[str, str]:
-    opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None and k != "multiLine"}
+    opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None}
     opts.update({"quoteAll": "false", "nullValue": "", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false"})
     return opts
@@ -53,9 +53,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_writer_options()).csv(path)
 
 
+def fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field holds a line break: only then has some line an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", CSV_OPTIONS["quote"], ""))
+    return bool(spark.read.text(path).where(quotes % 2 == 1).take(1))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV folder with a declared schema; a header that disagrees fails the read."""
-    return spark.read.schema(schema).options(**_reader_options()).csv(path)
+    """Read a header CSV folder with a declared schema; a header that disagrees fails the read.
+
+    Files whose fields hold no line breaks are cut into parts that many tasks read at once; the others are read whole.
+    """
+    whole = str(fields_span_lines(spark, path)).lower()
+    return spark.read.schema(schema).options(multiLine=whole, **_reader_options()).csv(path)
 
 
 def export_csv(store: TableStore, df: DataFrame, name: str) -> str:

@@ -31,6 +31,23 @@ def test_round_trip_is_exact(spark):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in df.collect())
 
 
+def test_large_files_are_read_in_parts(spark):
+    """Unless a field holds a line break; then one task reads the file as a whole."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    plain = [(f"{n}", n, 'say "hi"', "'u'", 'a,"b",' * 20, None) for n in range(5000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        for name, rows, several in (("plain", plain, True), ("spanning", [*plain, ROWS[0]], False)):
+            path = os.path.join(folder, name)
+            frame = spark.createDataFrame(rows, schemas.WEB_EVENTS).coalesce(1)
+            csv_io.write_csv(frame, path)
+            back = csv_io.read_csv(spark, path, schemas.WEB_EVENTS)
+            assert (back.rdd.getNumPartitions() > 1) == several
+            assert Counter(map(tuple, back.collect())) == Counter(map(tuple, frame.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_export_supersedes_without_deleting(spark):
     from tallyline.sources.store import TableStore
 

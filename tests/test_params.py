@@ -27,6 +27,13 @@ CASES = [
     ("[{'key': 'value', 'value': {'string_value': 'NaN'}}]", True, None, None),
     ("[] junk]", False, None, None),
     ("[{'key': 'value', 'value': {'int_value': 1}}] [{'key']", False, None, None),
+    ("[{'key': 'value', 'value': {'int_value': 1}}], 'more': [1]", False, None, None),
+    ("[{'key': 'value', 'value': {'int_value': 1}}], [{'key': 'value', 'value': {'int_value': 1}}]", False, None, None),
+    ("[{'key': 'value', 'value': {'int_value': 1}}]], 'more': [[]", False, None, None),
+    ("[{'key': 5, 'value': {'int_value': 1}}]", False, None, None),
+    ("[{'key': '5', 'value': {'int_value': 1}}]", True, None, None),
+    ("[{'key': '5', 'value': {'int_value': 1}}, {'key': true, 'value': {'int_value': 1}}]", False, None, None),
+    ("[{'key': '{5', 'value': {'int_value': 1}}, {'key': '-7', 'value': {'string_value': \"it's\"}}]", True, None, None),
     ("[]", True, None, None),
     (" [ ] ", True, None, None),
     ("[{'key': 'transaction_id', 'value': {'string", False, None, None),
