@@ -24,6 +24,7 @@ from tallyline import schemas
 from tallyline.session import enable_adaptive_plans
 from tallyline.sources import csv_io
 from tallyline.sources.tables import InputTables
+from tallyline.streaming.upsert_stream import CurrentOpportunities
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
@@ -386,9 +387,12 @@ DEFAULT_AS_OF = dt.datetime(2026, 4, 15)
 
 
 def run_apply_opportunity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the stored current records of this snapshot; a second run finds nothing to change."""
     t = _inputs(spark, data_dir)
-    current = crm_history.apply_opportunity_changes(t.opportunities(), t.opportunity_changes())
-    return write_counted(default_store(spark), current, "crm/current_opportunities")
+    name = f"derived/{spark.sparkContext.applicationId}/crm_records/{t.fingerprint('opportunities')}"
+    records = CurrentOpportunities(spark, default_store(spark), name)
+    records.load_snapshot(t.opportunities())
+    return records.apply(t.opportunity_changes())
 
 
 def run_opportunities_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline import schemas
 from tallyline.functions import columns as C
@@ -45,6 +46,9 @@ def precedence() -> Column:
 
 
 CANDIDATE_COLUMNS = RECORD_COLUMNS + ["_from_changes", "change_id", "is_deleted"]
+#: Stored record state: the current candidate of each record with what decides between candidates.
+RECORD_STATE = T.StructType([*schemas.OPPORTUNITIES.fields, T.StructField("_from_changes", T.IntegerType()),
+                             T.StructField("change_id", T.LongType()), T.StructField("is_deleted", T.BooleanType())])
 
 
 def latest_candidates(cands: DataFrame) -> DataFrame:

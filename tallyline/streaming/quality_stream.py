@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline import schemas
 from tallyline.functions import columns as C
 from tallyline.functions.params import param_text, with_parsed_params
+from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.store import TableStore
 from tallyline.streaming.common import file_stream
 
 GROUPS = "stream/quality_groups"
+TOTALS = ["purchases", "unreadable", "null_keys", "test_purchases", "readable_rows"]
+STORED_GROUPS = T.StructType([T.StructField("event_date", T.StringType()), T.StructField("transaction_id", T.StringType()),
+                              *[T.StructField(name, T.LongType()) for name in TOTALS]])
 
 
 def running_groups(events: DataFrame, test_user: str = C.TEST_USER) -> DataFrame:
@@ -55,25 +60,17 @@ def daily_from_groups(groups: DataFrame) -> DataFrame:
 class QualityCountStream:
     def __init__(self, spark: SparkSession, store: TableStore, groups: str = GROUPS):
         self.spark = spark
-        self.store = store
-        self.groups = groups
+        self.groups = KeyedTable(store, groups, STORED_GROUPS, "transaction_id")
         self.checkpoint = f"{store.root}/{groups}_checkpoint"
 
     def handle(self, updated: DataFrame, batch_id: int) -> None:
-        """Replace the stored totals of the groups this micro-batch updated."""
-        if self.store.exists(self.groups):
-            same_group = ["event_date", "transaction_id"]
-            previous = self.store.read(self.groups)
-            kept = previous.join(
-                updated.select(*same_group),
-                (previous["event_date"] == updated["event_date"])
-                & previous["transaction_id"].eqNullSafe(updated["transaction_id"]),
-                "left_anti",
-            )
-            merged = kept.unionByName(updated)
-        else:
-            merged = updated
-        self.store.write(merged, self.groups)
+        """Replace the stored totals of the groups this micro-batch updated: totals only grow, so the newest are the greatest."""
+        newest = lambda rows: rows.groupBy("event_date", "transaction_id").agg(*[F.max(name).alias(name) for name in TOTALS])
+        stored = updated.persist()
+        try:
+            self.groups.merge(stored, newest)
+        finally:
+            stored.unpersist()
 
     def run(self, source_dir: str) -> DataFrame:
         events = file_stream(self.spark, source_dir, schemas.WEB_EVENTS)
@@ -90,5 +87,4 @@ class QualityCountStream:
         return self.daily()
 
     def daily(self) -> DataFrame:
-        return daily_from_groups(self.store.read(self.groups))
-
+        return daily_from_groups(self.groups.read())

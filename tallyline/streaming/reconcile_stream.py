@@ -1,15 +1,15 @@
 """Match the web purchase stream with the CRM stream as both arrive, with a bounded wait.
 
-A web row and a CRM row of the same key pair up when the CRM creation time lies within the
-wait bound ``W`` of the web event instant.  Rows still without a partner are held back while
-a partner could still arrive in bound, i.e. until the event-time watermark (the latest event
-time seen) has passed their own time plus ``W``; then they are emitted as unmatched.  When both
-streams have ended, ``finish`` releases every row still held.
-
-Each micro-batch stores its arrivals per batch id, recomputes the rows of the keys it touched
-(plus the keys still held back) from everything that has arrived, and writes the emitted rows
-of those keys as a new committed version of the output.  Rows of other keys are kept as they
-were, so the cost of a batch follows what arrived, and a replayed batch changes nothing.
+A web row and a CRM row of the same key pair up when the CRM creation time lies within the wait
+bound of the web event instant.  Each side is stored as it arrives, and a join of the two streams adds
+the new pairs.  Spark's state store holds what has arrived, so a micro-batch reads only its own
+rows.  A partner may come at any time after its row, so rows stay in that state; for large
+histories keep it on disk, with ``spark.sql.streaming.stateStore.providerClass`` set to the
+RocksDB provider.
+
+The table follows from what is stored: all pairs, and the rows without one whose wait is over.  A partner
+that arrives later therefore takes its row out of the unmatched ones.  All three tables are written by
+Spark's file sink, which commits every micro-batch once, so restarts neither lose nor double rows.
 """
 
 from __future__ import annotations
@@ -22,126 +22,57 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.functions import columns as C
 from tallyline.operators import staging
-from tallyline.operators.reconcile import match_pairs_within, reconciliation_columns
+from tallyline.operators.reconcile import CRM_COLUMNS, WEB_COLUMNS, reconciliation_columns
 from tallyline.sources.store import TableStore
-from tallyline.streaming.common import BatchLog, file_stream
+from tallyline.streaming.common import file_stream
 
 DEFAULT_WAIT = dt.timedelta(days=3)
-_NO_WATERMARK = -(2**62)
-_ENVELOPE_WEB = "web"
-_ENVELOPE_CRM = "crm"
-
-
-def _micros(delta: dt.timedelta) -> int:
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
 class StreamingReconciliation:
     def __init__(self, spark: SparkSession, store: TableStore, wait: dt.timedelta = DEFAULT_WAIT,
                  prefix: str = "stream/reconciliation"):
         self.spark = spark
-        self.store = store
-        self.wait_micros = _micros(wait)
-        self.prefix = prefix
-        self.web_log = BatchLog(store, f"{prefix}/web")
-        self.crm_log = BatchLog(store, f"{prefix}/crm")
-        self.checkpoint = f"{store.root}/{prefix}/_checkpoint"
-        self.output = f"{prefix}/output"
-        self.held = f"{prefix}/held_keys"
-        self.progress = f"{prefix}/watermark"
+        self.wait = F.lit(wait // dt.timedelta(microseconds=1))
+        self.root = f"{store.root}/{prefix}"
 
-    # -- state -----------------------------------------------------------------------------
-    def watermark(self) -> int:
-        if not self.store.exists(self.progress):
-            return _NO_WATERMARK
-        return self.store.read(self.progress).first()["watermark_micros"]
-
-    def _held_keys(self) -> DataFrame:
-        if not self.store.exists(self.held):
-            return self.spark.createDataFrame([], "transaction_id string")
-        return self.store.read(self.held)
+    def _append(self, rows: DataFrame, name: str) -> None:
+        """Add all that is available now to the table ``name``; a restart goes on after the last finished batch."""
+        query = rows.writeStream.queryName(f"reconciliation_{name}").format("parquet").option(
+            "checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(availableNow=True).start(f"{self.root}/{name}")
+        query.awaitTermination()
 
-    # -- matching ----------------------------------------------------------------------------
-    def _recompute(self, touched: DataFrame, watermark: int) -> None:
-        """Re-derive the rows of the touched keys; emit what is final, hold back the rest."""
-        web = self.web_log.read_all(schemas.STAGED_WEB_PURCHASES).join(touched, "transaction_id", "left_semi")
-        crm_all = self.crm_log.read_all(schemas.OPPORTUNITIES)
-        crm = crm_all.join(
-            touched.withColumnRenamed("transaction_id", "confirmation_number"), "confirmation_number", "left_semi"
-        ).unionByName(crm_all.where(F.col("confirmation_number").isNull()))
-        pairs = match_pairs_within(
-            staging.conform_events(web), staging.conform_opportunities(crm), self.wait_micros
-        )
-        own_time = F.coalesce(F.col("w_micros"), C.epoch_micros_of_utc_wall_time(F.col("c_created")))
-        final = (
-            (F.col("w_key").isNotNull() & F.col("c_key").isNotNull())
-            | (F.col("w_key").isNull() & F.col("c_key").isNull())
-            | (own_time + F.lit(self.wait_micros) < F.lit(watermark))
-        )
-        pairs = pairs.withColumn("_final", final).persist()
-        try:
-            emitted = reconciliation_columns(pairs.where(F.col("_final")))
-            held = pairs.where(~F.col("_final")).select(
-                F.coalesce(F.col("w_key"), F.col("c_key")).alias("transaction_id")
-            ).distinct()
-            if self.store.exists(self.output):
-                kept = self.store.read(self.output).where(F.col("transaction_id").isNotNull()).join(
-                    touched, "transaction_id", "left_anti"
-                )
-                emitted = kept.unionByName(emitted)
-            self.store.write(emitted.select(*schemas.RECONCILIATION.fieldNames()), self.output)
-            self.store.write(held, self.held)
-        finally:
-            pairs.unpersist()
+    def _arriving(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.readStream.schema(like.schema).parquet(f"{self.root}/{name}")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            web_rows = batch.where(F.col("_side") == F.lit(_ENVELOPE_WEB)).select("web.*")
-            crm_rows = batch.where(F.col("_side") == F.lit(_ENVELOPE_CRM)).select("crm.*")
-            staged = self.web_log.write(staging.stage_web_purchases(web_rows), batch_id)
-            crm = self.crm_log.write(crm_rows, batch_id)
-            latest = staged.select(F.max("event_timestamp").alias("t")).unionByName(
-                crm.select(F.max(C.epoch_micros_of_utc_wall_time(F.col("created_date"))).alias("t"))
-            ).agg(F.max("t")).first()[0]
-            watermark = max(self.watermark(), latest if latest is not None else _NO_WATERMARK)
-            touched = (
-                staged.select("transaction_id")
-                .unionByName(crm.select(F.col("confirmation_number").alias("transaction_id")))
-                .unionByName(self._held_keys())
-                .where(F.col("transaction_id").isNotNull())
-                .distinct()
-            )
-            self._recompute(touched, watermark)
-            self.store.write(self.spark.range(1).select(F.lit(watermark).alias("watermark_micros")), self.progress)
-        finally:
-            batch.unpersist()
+    def _stored(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(f"{self.root}/{name}")
 
-    def finish(self) -> DataFrame:
-        """Both streams have ended: release every held row and return the output table."""
-        self._recompute(self._held_keys(), 2**62)
-        return self.store.read(self.output)
+    def _sides(self, events: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides of the match, CRM rows with their creation instant."""
+        crm = staging.conform_opportunities(records)
+        return (staging.conform_events(staging.stage_web_purchases(events)),
+                crm.withColumn("c_micros", C.epoch_micros_of_utc_wall_time(F.col("c_created"))))
 
     def run(self, web_dir: str, crm_dir: str) -> DataFrame:
-        web = file_stream(self.spark, web_dir, schemas.WEB_EVENTS)
-        crm = file_stream(self.spark, crm_dir, schemas.OPPORTUNITIES)
-        envelope = web.select(
-            F.lit(_ENVELOPE_WEB).alias("_side"),
-            F.struct(*web.columns).alias("web"),
-            F.lit(None).cast(schemas.OPPORTUNITIES).alias("crm"),
-        ).unionByName(
-            crm.select(
-                F.lit(_ENVELOPE_CRM).alias("_side"),
-                F.lit(None).cast(schemas.WEB_EVENTS).alias("web"),
-                F.struct(*crm.columns).alias("crm"),
-            )
-        )
-        query = (
-            envelope.writeStream.queryName("stream_reconciliation")
-            .foreachBatch(self.handle)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return self.finish()
+        """Take in everything that has arrived and return the table as it is when both streams have ended."""
+        web, crm = self._sides(file_stream(self.spark, web_dir, schemas.WEB_EVENTS), file_stream(self.spark, crm_dir, schemas.OPPORTUNITIES))
+        self._append(web, "web")
+        self._append(crm, "crm")
+        in_bound = (F.col("w_key") == F.col("c_key")) & (F.abs(F.col("c_micros") - F.col("w_micros")) <= self.wait)
+        self._append(self._arriving("web", web).join(self._arriving("crm", crm), in_bound), "pairs")
+        return self.table(ended=True)
+
+    def table(self, ended: bool = False) -> DataFrame:
+        """The reconciliation table; unless the streams have ended, rows that may still find a partner in bound are held back."""
+        web, crm = self._sides(self.spark.createDataFrame([], schemas.WEB_EVENTS), self.spark.createDataFrame([], schemas.OPPORTUNITIES))
+        pairs = self._stored("pairs", web.join(crm))
+        web, crm = self._stored("web", web), self._stored("crm", crm)
+        web_only = web.join(pairs.select("w_key", "w_micros").distinct(), ["w_key", "w_micros"], "left_anti").withColumn("own", F.col("w_micros"))
+        keyed = crm.where(F.col("c_key").isNotNull()).join(pairs.select("c_key", "c_micros").distinct(), ["c_key", "c_micros"], "left_anti")
+        crm_only = keyed.unionByName(crm.where(F.col("c_key").isNull())).withColumn("own", F.when(F.col("c_key").isNotNull(), F.col("c_micros")))
+        alone = web_only.unionByName(crm_only, allowMissingColumns=True)
+        if not ended:
+            latest = web.agg(F.max("w_micros").alias("at")).unionByName(crm.agg(F.max("c_micros").alias("at"))).agg(F.max("at")).first()[0]
+            alone = alone.where(F.col("own").isNull() | (F.col("own") + self.wait < F.lit(latest)))
+        return reconciliation_columns(pairs.select(*WEB_COLUMNS, *CRM_COLUMNS).unionByName(alone.select(*WEB_COLUMNS, *CRM_COLUMNS)))
