@@ -7,13 +7,13 @@ and shorter ones, down to single letters.
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.working import annotate_texts, stored
@@ -46,28 +46,34 @@ def ngrams_of(word: str, n: int) -> list[str]:
     return [part for part in (padded[i:i + n] for i in range(len(padded) - n + 1)) if part.strip()]
 
 
-def _frequent(counts: DataFrame, name: str, most: int) -> dict[str, dict[str, int]]:
-    """The ``most`` most frequent entries with their counts per language."""
-    rows = counts.groupBy(name).agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    return {row[name]: row["by"] for row in rows.orderBy(F.desc("all"), name).limit(most).select(name, "by").collect()}
+def _frequent(counts: DataFrame, name: str, most: int) -> pa.Table:
+    """Counts per language of all entries that are among the ``most`` most frequent ones of some language."""
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), name)
+    chosen = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(name).distinct()
+    return counts.join(chosen, name, "left_semi").select(F.col(name).alias("entry"), "lang", "n").toArrow()
 
 
-def _log_frequencies(table: dict[str, dict[str, int]], languages: list[str]) -> np.ndarray:
-    counts = np.array([[by.get(lang, 0) for lang in languages] for by in table.values()], float).reshape(len(table), len(languages))
-    return np.log((counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * max(1, len(counts))))
+def _log_frequencies(table: pa.Table, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The entries of a table, and for each its log frequency in every language."""
+    entries = table["entry"].combine_chunks().dictionary_encode()
+    counts = np.zeros((len(entries.dictionary), len(languages)), np.float32)
+    counts[entries.indices.to_numpy(), pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()] = table["n"].to_numpy()
+    return entries.dictionary.to_pylist(), np.log((counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * max(1, len(counts))))
 
 
-def train(labelled: DataFrame, documents: int = 20_000, words: int = 50_000, ngrams: int = 10_000,
+def train(labelled: DataFrame, documents: int = 5_000, words: int = 12_000, ngrams: int = 2_500,
           text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from about ``documents`` labelled documents, drawn by a hash of their text.
+    """Learn from about ``documents`` labelled documents of each language, drawn by a hash of their text.
 
-    The model holds the ``words`` most frequent words, and of each length from 1 to 5 the
-    ``ngrams`` most frequent character n-grams, so its size is bounded however large the corpus
-    is.  Rows without a text or a language teach nothing.
+    The model holds each language's ``words`` most frequent words, and of each length from 1 to 5 its
+    ``ngrams`` most frequent character n-grams.  A rare language thus has as much room as a common
+    one, and the model's size depends on the number of languages only.  Rows without a text or a
+    language teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    keep = min(1.0, documents / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < math.ceil(keep * (1 << 30)))
+    sizes = stored(rows.groupBy("lang").count(), "languages")
+    share = F.least(F.lit(1.0), F.lit(float(documents)) / F.col("count"))
+    sample = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
     word = F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")
     counts = stored(sample.select("lang", word).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
@@ -77,32 +83,35 @@ def train(labelled: DataFrame, documents: int = 20_000, words: int = 50_000, ngr
         parts = F.explode(F.transform(starts, lambda i, n=n: F.substring(padded, i, F.lit(n)))).alias("part")
         found = counts.where(F.length(padded) >= n).select("lang", "n", parts).where("trim(part) != ''")
         tables.append(_frequent(found.groupBy("lang", "part").agg(F.sum("n").alias("n")), "part", ngrams))
-    languages = sorted({name for table in tables for by in table.values() for name in by})
-    entries = [key.encode() for table in tables for key in table]
-    known = len(tables[0])
-    return LanguageModel(
-        languages, {key: i for i, key in enumerate(entries[:known])},
-        {key: i for i, key in enumerate(entries[known:], known)},
-        np.concatenate([_log_frequencies(table, languages) for table in tables]))
-
-
-def identify(text: bytes, model: LanguageModel) -> tuple[str, float]:
-    """The likeliest language and its probability among those learned; ``und`` and 0 without a letter."""
-    if not model.languages or not any(map(str.isalpha, text.decode())):
+    languages = sorted({name for table in tables for name in table["lang"].unique().to_pylist()})
+    named, scores = zip(*(_log_frequencies(table, languages) for table in tables))
+    entries = [entry.encode() for names in named for entry in names]
+    known = len(named[0])
+    return LanguageModel(languages, {key: i for i, key in enumerate(entries[:known])},
+                         {key: i for i, key in enumerate(entries[known:], known)}, np.concatenate(scores))
+
+
+def identify(text: bytes, model: LanguageModel) -> tuple[str | None, float]:
+    """The likeliest language and its probability among those learned.
+
+    Without a letter it is ``und`` with 0, and nothing (None) with 0 if no language was learned.
+    """
+    if not any(map(str.isalpha, text.decode())):
         return "und", 0.0
-    words = words_of(text)
-    rows = np.fromiter(map(model.words.get, words, repeat(-1)), np.int64, len(words))
-    score = model.scores[rows[rows >= 0]].sum(axis=0)
-    parts, shares = [], []
-    for at in np.flatnonzero(rows < 0).tolist():
-        word = words[at].decode()
+    if not model.languages:
+        return None, 0.0
+    # How often each row of the model applies; long texts use the same rows again and again.
+    used: Counter[int] = Counter()
+    for word, count in Counter(words_of(text)).items():
+        if (row := model.words.get(word)) is not None:
+            used[row] += count
+            continue
         for n in range(LONGEST_NGRAM, 0, -1):
-            if known := [row for part in ngrams_of(word, n) if (row := model.ngrams.get(part.encode())) is not None]:
-                parts += known
-                shares += [1 / len(known)] * len(known)
+            if known := [row for part in ngrams_of(word.decode(), n) if (row := model.ngrams.get(part.encode())) is not None]:
+                for row in known:
+                    used[row] += count / len(known)
                 break
-    if parts:
-        score = score + np.array(shares) @ model.scores[parts]
+    score = np.fromiter(used.values(), float, len(used)) @ model.scores[np.fromiter(used, np.int64, len(used))]
     best = int(score.argmax())
     return model.languages[best], float(1 / np.exp(score - score[best]).sum())
 
@@ -110,7 +119,8 @@ def identify(text: bytes, model: LanguageModel) -> tuple[str, float]:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to each document, beside ``row`` with its own columns.
 
-    Null texts and texts without a letter get ``und`` with score 0.  Only the text is looked at.
+    Null texts and texts without a letter get ``und`` with score 0; a model that learned no language
+    gives all others null.  Only the text is looked at.
     """
     learned = docs.sparkSession.sparkContext.broadcast(model)
 
