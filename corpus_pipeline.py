@@ -11,9 +11,13 @@ from tallyline.llm.working import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified, such as texts without a letter."""
+    """Name the language of documents that lack one, and drop texts without a letter, which have none.
+
+    Given languages stay as they are.  A corpus without any keeps its documents and their null languages.
+    """
     found = language.identify_languages(docs, language.train(docs))
-    return found.where("lang_pred != 'und'").select("row.*")
+    return found.where(~F.col("lang_pred").eqNullSafe("und")).select(
+        *[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else f"row.{c}" for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
