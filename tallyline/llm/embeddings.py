@@ -25,6 +25,10 @@ SAMPLE_ROWS = 20_000
 TREES, LEAF_ROWS, DEEPEST = 6, 500, 16
 #: A leaf with more vectors is compared in parts.
 PART_ROWS = 2_000
+#: A node isn't split where more than this share of its vectors would go to both sides.
+MOST_SPILLED = 0.3
+#: Earlier leaves that are looked at together when a link might have been counted in one of them.
+LEAVES_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,11 @@ def grow_forest(sample: np.ndarray, depth: int, cosine: float, seed: int = 42) -
     """Split at the median of the sampled vectors in each node.
 
     A node that too few sampled vectors reach keeps its parent's, so that splitting can go on
-    below the resolution of the sample.
+    below the resolution of the sample.  Where a node is hardly wider than the overlap, a split
+    would only copy its vectors.  They then all stay on one side, and a later direction may part them.
     """
+    # Along a random direction, linked vectors are apart by about their distance over the root of the dimensions.
+    spill = math.sqrt(2 - 2 * cosine) / math.sqrt(sample.shape[1]) / 2
     dimensions = sample.shape[1]
     directions = np.random.default_rng(seed).standard_normal((TREES, depth, dimensions))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
@@ -51,11 +58,11 @@ def grow_forest(sample: np.ndarray, depth: int, cosine: float, seed: int = 42) -
         for node in range(1, 2 ** depth):
             mine = points.pop(node)
             along = mine @ directions[tree, node.bit_length() - 1]
-            splits[tree, node] = np.median(along)
+            split = np.median(along)
+            splits[tree, node] = split if np.mean(np.abs(along - split) <= spill) <= MOST_SPILLED else np.inf
             for child, side in ((2 * node, along <= splits[tree, node]), (2 * node + 1, along > splits[tree, node])):
                 points[child] = mine[side] if side.sum() >= 8 else mine
-    # Along a random direction, linked vectors are apart by about their distance over the root of the dimensions.
-    return Forest(directions, splits, math.sqrt(2 - 2 * cosine) / math.sqrt(dimensions) / 2)
+    return Forest(directions, splits, spill)
 
 
 def leaves_of(vectors: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +85,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _met_earlier(leaves: list[np.ndarray], leaf: int) -> np.ndarray:
+    """Which of the rows with these leaves share one with a lower number than ``leaf``."""
+    earlier = np.concatenate([np.empty(0, np.int64), *leaves])
+    owner = np.repeat(np.arange(len(leaves)), [len(own) for own in leaves])[earlier < leaf]
+    _, code, sizes = np.unique(earlier[earlier < leaf], return_inverse=True, return_counts=True)
+    shared = sizes > 1
+    owner, code = owner[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
+    met = np.zeros((len(leaves), len(leaves)), bool)
+    for start in range(0, int(shared.sum()), LEAVES_AT_ONCE):
+        mine = (code >= start) & (code < start + LEAVES_AT_ONCE)
+        member = np.zeros((len(leaves), LEAVES_AT_ONCE), np.float32)
+        member[owner[mine], code[mine] - start] = 1
+        met |= member @ member.T > 0
+    return met
+
+
 def links_within(vectors: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray], leaf: int, across: np.ndarray | None,
                  cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """For each unit vector of a leaf: how many others it links with here, and a lower row it connects to.
@@ -89,13 +112,10 @@ def links_within(vectors: np.ndarray, copies: np.ndarray, leaves: list[np.ndarra
     np.fill_diagonal(linked, False)
     if across is not None:
         linked &= across[:, None] != across
-    sizes = [len(own) for own in leaves]
-    earlier = np.concatenate(leaves)
-    owner = np.repeat(np.arange(len(leaves)), sizes)[earlier < leaf]
-    _, code = np.unique(earlier[earlier < leaf], return_inverse=True)
-    member = np.zeros((len(leaves), code.max(initial=-1) + 1), np.float32)
-    member[owner, code] = 1
-    counted = (linked & (member @ member.T == 0)) @ copies
+    some = np.flatnonzero(linked.any(axis=1))
+    new = linked.copy()
+    new[np.ix_(some, some)] &= ~_met_earlier([leaves[row] for row in some], leaf)
+    counted = new @ copies
     root = np.arange(len(vectors))
     while True:
         lowest = np.minimum(root, np.where(linked, root, len(root)).min(axis=1, initial=len(root)))
