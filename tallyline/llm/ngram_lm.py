@@ -33,6 +33,8 @@ PROBES, BITS_PER_ENTRY = 5, 8
 FILTER_BYTES = 96 << 20
 #: Words with their exact counts that are sent to every worker; other words' counts are joined.
 FREQUENT_WORDS = 250_000
+#: Counts that a task gathers before it hands them on.
+COUNTS_AT_ONCE = 2_000_000
 #: How many sightings the one-word estimate is worth beside those of a word pair.
 PRIOR = 400.0
 
@@ -133,11 +135,22 @@ class LanguageModel:
 
 def _part_counts(docs: DataFrame, text: str, keys: Callable[[np.ndarray], np.ndarray],
                  rows: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Count keys in each part of the texts that a task reads at once; ``rows`` gets them sorted."""
+    """Count keys over many texts of a task at once; ``rows`` gets them sorted."""
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found, back = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+        return rows(found, np.bincount(back, np.concatenate([part[1] for part in parts])).astype(np.int64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for _, texts in text_parts(batch, lambda rows: rows.column(0)):
-                yield rows(*np.unique(np.concatenate([keys(hashed_tokens(value)) for value in texts]), return_counts=True))
+                waiting.append(np.unique(np.concatenate([keys(hashed_tokens(value)) for value in texts]), return_counts=True))
+                size += len(waiting[-1][0])
+                if size >= COUNTS_AT_ONCE:
+                    yield merged(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield merged(waiting)
 
     return docs.select(F.col(text).cast("string")).mapInArrow(run, schema)
 
@@ -158,10 +171,10 @@ def _build_filter(docs: DataFrame, text: str, words: DataFrame, tokens: int) ->
     size = max(8, min(FILTER_BYTES, tokens * BITS_PER_ENTRY // 8) // blocks)
 
     def packed(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        """One row per block with all its keys, which moves and sorts far less than a row per key."""
-        cuts = np.searchsorted(CountFilter.block_of(keys, blocks), np.arange(1, blocks))
-        columns = [[part.tobytes() for part in np.split(x, cuts)] for x in (keys, n.astype(np.uint32))]
-        return pa.RecordBatch.from_pydict({"block": list(range(blocks)), "keys": columns[0], "counts": columns[1]})
+        """One row per block that has keys, with all of them, which moves and sorts far less than a row per key."""
+        held, cuts = np.unique(CountFilter.block_of(keys, blocks), return_index=True)
+        columns = [[part.tobytes() for part in np.split(x, cuts[1:])][:len(held)] for x in (keys, n.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), *(pa.array(x, pa.binary()) for x in columns)], names=["block", "keys", "counts"])
 
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
