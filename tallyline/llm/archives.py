@@ -51,6 +51,11 @@ def resolve_revisits(pages: DataFrame, least_bytes: int, page_id: str, url: str,
     return joined.select("page_id", "url", "payload_digest", "payload_bytes", "refers_to", kept)
 
 
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it; Spark's names for S3 are understood too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", address))
+
+
 def _record(row: dict, date: datetime) -> bytes:
     """One WARC 1.1 record around the page's HTTP response; a revisit has the HTTP headers only."""
     http = (f"HTTP/1.1 200 OK\r\nDate: {format_datetime(date, usegmt=True)}\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -80,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     folder, date = folder or new_folder(pages, "archives"), datetime.now(timezone.utc).replace(microsecond=0)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         rows = (row for batch in batches for at in range(0, len(batch), 100) for row in batch.slice(at, 100).to_pylist())
         row = next(rows, None)
@@ -124,7 +129,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Read back the archives of a list that ``write_archives`` returned, one task an archive."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (name for batch in batches for name in batch.column(0).to_pylist()):
-            store, path = fs.FileSystem.from_uri(archive)
+            store, path = open_store(archive)
             rows, size = [], 0
             with gzip.open(store.open_input_stream(path, compression=None)) as stream:
                 for row in read_records(stream):

@@ -133,11 +133,55 @@ def test_passages_equal_a_window_search(spark, docs, texts, empty, monkeypatch,
                     hits |= set(range(at, at + len(window)))
                     keys |= of
         assert (row.n_words, set(row.hit_words), set(row["items"])) == (len(own), hits, keys - {None})
+        within = lambda part: any(part == other[at:at + len(part)] for other in map(words, dict(items).values()) for at in range(len(other)))
+        assert (row.longest is None) == (not hits)
+        if hits and len(own) < 200:
+            a, n = row.longest.first_word, row.longest.words
+            assert within(own[a:a + n]) and hits >= set(range(a, a + n)) and n >= min(map(len, windows))
     nothing = spark.createDataFrame([], "item_id string, text string")
     assert contamination.without_benchmark(docs, nothing).count() == docs.count()
     assert contamination.without_benchmark(empty, nothing).columns == empty.columns
 
 
+def test_a_shared_opening_is_searched_once():
+    opening = [b"o%d" % i for i in range(20)]
+    items = [(f"i{i:03}", [*opening, *(b"x%d.%d" % (i, j) for j in range(10))]) for i in range(300)]
+    tests = contamination.passages_of([*items, ("short", [b"o3", b"o4"]), (None, opening), ("none", [])], 13)
+    assert len(tests.rows) == 8 + 300 * 10 + 1 and len(tests.item_lists) == 302
+    texts = [[b"a", *opening, b"b"], [b"o3", b"o4", b"o3"], [b"a"], [*items[7][1][5:], b"o1"], []]
+    found = contamination.search_shard(texts, tests)
+    everywhere = [*(key for key, _ in items), "short"]
+    assert found[0][:2] == (list(range(1, 21)), everywhere) and (found[0][2]["words"], found[0][2]["first_word"]) == (20, 1)
+    assert found[1][:2] == ([0, 1], ["short"]) and found[2] is None and found[4] is None
+    assert found[3] == (list(range(25)), everywhere[:-1], {"words": 25, "item": "i007", "first_word": 0})
+
+
+def test_the_longest_match_is_found_across_overlapping_items():
+    draw = random.Random(3)
+    for _ in range(100):
+        items = [(str(i), [b"%d" % draw.randrange(2) for _ in range(draw.randint(1, 30))]) for i in range(4)]
+        tests = contamination.passages_of(items, 3)
+        run = [b"%d" % draw.randrange(2) for _ in range(40)]
+        held = lambda part: any(part == own[at:at + len(part)] for _, own in items for at in range(len(own)))
+        best = max((n for n in range(41) for at in range(41 - n) if held(run[at:at + n])), default=0)
+        assert contamination.longest_match([np.array([tests.numbers.get(word, 0) for word in run])], tests)[0] == best
+
+
+def test_dense_groups_of_vectors_are_not_copied_to_many_leaves():
+    draw = np.random.default_rng(5)
+    centre = draw.standard_normal(64)
+    dense = centre / np.linalg.norm(centre) + draw.standard_normal((6000, 64)) * 0.012
+    vectors = np.concatenate([dense, draw.standard_normal((6000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    row, _ = embeddings.leaves_of(vectors, embeddings.grow_forest(vectors[::3], 9, 0.98))
+    assert np.bincount(row).mean() < 4 * embeddings.TREES and np.bincount(row)[:6000].mean() < 4 * embeddings.TREES
+
+
+def test_storage_addresses():
+    assert archives.open_store("file:///tmp/a")[1] == archives.open_store("/tmp/a")[1] == "/tmp/a"
+    assert archives.open_store("s3a://bucket/a?region=eu-west-1")[1] == "bucket/a"
+
+
 def _lowest(pairs, nodes):
     root = {node: node for node in nodes}
 
