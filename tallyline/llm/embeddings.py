@@ -56,10 +56,15 @@ def grow_forest(sample: np.ndarray, depth: int, cosine: float, seed: int = 42) -
     for tree in range(TREES):
         points = {1: sample}
         for node in range(1, 2 ** depth):
-            mine = points.pop(node)
+            mine = points.pop(node, None)
+            if mine is None:  # beside a node that isn't split
+                continue
             along = mine @ directions[tree, node.bit_length() - 1]
             split = np.median(along)
-            splits[tree, node] = split if np.mean(np.abs(along - split) <= spill) <= MOST_SPILLED else np.inf
+            if np.mean(np.abs(along - split) <= spill) > MOST_SPILLED:
+                splits[tree, node], points[2 * node] = np.inf, mine
+                continue
+            splits[tree, node] = split
             for child, side in ((2 * node, along <= splits[tree, node]), (2 * node + 1, along > splits[tree, node])):
                 points[child] = mine[side] if side.sum() >= 8 else mine
     return Forest(directions, splits, spill)
