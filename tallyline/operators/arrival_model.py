@@ -1,7 +1,8 @@
 """Learn the chance that a web purchase gets a CRM record.
 
-One example per keyed web booking (its first purchase event); the label says whether the CRM
-export holds a record under exactly that key.  Features: traffic source and campaign
+One example per keyed web booking (its first purchase event) that isn't internal test traffic; the
+label says whether the CRM export holds a record under exactly that key.  Bookings so recent that
+their record may still be on its way have no label: they are scored but not learned from.  Features: traffic source and campaign
 (indexed, one-hot), log booking value, hour of the purchase (as a point on a 24-hour circle)
 and the property's history: the share of the property's earlier bookings that reached the CRM,
 computed on the training period only so held-out rows never inform their own feature.  The
@@ -30,11 +31,19 @@ from tallyline.operators.staging import dedup_purchases
 UNKNOWN = "(none)"
 # Weight, in bookings, of the overall rate when smoothing a property's own rate.
 PRIOR_WEIGHT = 20.0
+# Days after which a CRM record that hasn't arrived counts as missing.
+SETTLING_DAYS = 3
 
 
 def arrival_examples(staged_web: DataFrame, opportunities: DataFrame, bookings: DataFrame) -> DataFrame:
-    """One row per keyed web booking with its label and raw features."""
-    first = dedup_purchases(staged_web)
+    """One row per keyed web booking of a real customer, with its label and raw features.
+
+    The label is NULL in the last ``SETTLING_DAYS`` days before the newest CRM record.
+    """
+    first = dedup_purchases(staged_web.where(~C.is_test_user(F.col("user_pseudo_id"))))
+    newest = opportunities.agg(F.max("created_date").cast("date")).first()[0]
+    date = C.parse_compact_date(F.col("event_date"))
+    settled = date <= F.date_sub(F.lit(newest).cast("date"), SETTLING_DAYS)
     crm_keys = (
         opportunities.where(F.col("confirmation_number").isNotNull())
         .select(F.col("confirmation_number").alias("transaction_id"))
@@ -49,28 +58,29 @@ def arrival_examples(staged_web: DataFrame, opportunities: DataFrame, bookings:
         .join(hotels, "transaction_id", "left")
         .select(
             "transaction_id",
-            C.parse_compact_date(F.col("event_date")).alias("date"),
+            date.alias("date"),
             F.coalesce(F.col("utm_source"), F.lit(UNKNOWN)).alias("source"),
             F.coalesce(F.col("utm_campaign"), F.lit(UNKNOWN)).alias("campaign"),
             F.coalesce(F.col("property_name"), F.lit(UNKNOWN)).alias("property_name"),
             F.log1p(F.greatest(F.coalesce(F.col("booking_value"), F.lit(0.0)), F.lit(0.0))).alias("log_value"),
             F.sin(hour * F.lit(2 * math.pi / 24)).alias("hour_sin"),
             F.cos(hour * F.lit(2 * math.pi / 24)).alias("hour_cos"),
-            F.coalesce(F.col("label"), F.lit(0.0)).alias("label"),
+            F.when(settled, F.coalesce(F.col("label"), F.lit(0.0))).alias("label"),
         )
     )
 
 
 def split_by_date(examples: DataFrame, train_share: float = 0.75) -> DataFrame:
-    """Mark the earliest ``train_share`` of the date range as training rows (``is_train``).
+    """Mark labelled rows in the earliest ``train_share`` of their date range as training rows (``is_train``).
 
     Only the first and last date are brought to the driver.
     """
-    lo, hi = examples.agg(F.min("date"), F.max("date")).first()
+    labelled = F.col("label").isNotNull()
+    lo, hi = examples.where(labelled).agg(F.min("date"), F.max("date")).first()
     if lo is None:
-        return examples.withColumn("is_train", F.lit(True))
+        return examples.withColumn("is_train", labelled)
     cutoff = lo + (hi - lo) * train_share
-    return examples.withColumn("is_train", F.col("date") <= F.lit(cutoff))
+    return examples.withColumn("is_train", labelled & (F.col("date") <= F.lit(cutoff)))
 
 
 def with_property_history(examples: DataFrame) -> DataFrame:
@@ -108,7 +118,7 @@ def crm_arrival_model(staged_web: DataFrame, opportunities: DataFrame, bookings:
     """Fit on the earlier dates and return every booking with its predicted arrival chance.
 
     Columns: transaction_id, date, source, campaign, property_name, booking value (log),
-    label (1.0 when a CRM record exists), is_train, arrival_probability.
+    label (1.0 when a CRM record exists, NULL while it may still arrive), is_train, arrival_probability.
     """
     examples = with_property_history(split_by_date(arrival_examples(staged_web, opportunities, bookings)))
     fitted = arrival_pipeline().fit(examples.where(F.col("is_train")))
@@ -120,8 +130,8 @@ def crm_arrival_model(staged_web: DataFrame, opportunities: DataFrame, bookings:
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float]:
-    """Held-out rows: count, base rate, accuracy at 0.5 and area under the ROC curve."""
-    test = scored.where(~F.col("is_train"))
+    """Labelled held-out rows: count, base rate, accuracy at 0.5 and area under the ROC curve."""
+    test = scored.where(~F.col("is_train") & F.col("label").isNotNull())
     summary = test.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("label").alias("base_rate"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import jobs
+from tallyline.functions import columns as C
 from tallyline.operators import arrival_model
 from tallyline.operators.staging import PARSED_EVENTS_SQL, STAGED_WEB_SQL
 from tallyline.operators.reconcile import RECON_CTES
@@ -23,6 +24,16 @@ def test_arrival_model_beats_the_base_rate_on_held_out_dates(spark, sf001):
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
 
 
+def test_arrival_examples_leave_out_tests_and_wait_for_late_records(spark):
+    staged = "transaction_id string, user_pseudo_id string, event_date string, event_timestamp long, utm_source string, utm_campaign string, booking_value double, gclid string"
+    web = spark.createDataFrame([("a", "u1", "20260401", 1, None, None, 5.0, None), ("b", "u2", "20260401", 1, None, None, 5.0, None),
+                                 ("c", C.TEST_USER, "20260401", 1, None, None, 5.0, None), ("d", "u3", "20260408", 1, None, None, 5.0, None)], staged)
+    crm = spark.sql("SELECT * FROM VALUES ('a', TIMESTAMP_NTZ'2026-04-01 10:00:00'), ('x', TIMESTAMP_NTZ'2026-04-10 09:00:00') t(confirmation_number, created_date)")
+    hotels = spark.createDataFrame([("a", "h")], "transaction_id string, hotel string")
+    examples = arrival_model.split_by_date(arrival_model.arrival_examples(web, crm, hotels))
+    assert {(r.transaction_id, r.label, r.is_train) for r in examples.collect()} == {("a", 1.0, True), ("b", 0.0, True), ("d", None, False)}
+
+
 def _exact(data_dir, sql):
     return {tuple(r[:-1]): r[-1] for r in duckdb_over(data_dir).sql(sql).fetchall()}
 
