@@ -86,16 +86,11 @@ CATEGORY_AGENT = "Agent Booking"
 
 def discrepancy_categories(recon: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Count every unmatched row by side and likely cause."""
-    unmatched = recon.where(F.col("match_status").isNull() | (F.col("match_status") != F.lit(C.MATCHED)))
-    excluded = excluded_crm_keys(opportunities).select(
-        "transaction_id", F.col("crm_exclusion").alias("_exclusion")
-    )
     is_web = F.col("match_status") == F.lit(C.WEB_ONLY)
-    # Only web rows look up exclusions; CRM rows keep a NULL lookup key and join nothing.
-    lookup = unmatched.withColumn("_lookup", F.when(is_web, F.col("transaction_id")))
-    joined = lookup.join(excluded, F.col("_lookup") == excluded["transaction_id"], "left").drop(
-        excluded["transaction_id"]
-    )
+    excluded = excluded_crm_keys(opportunities).select("transaction_id", F.col("crm_exclusion").alias("_exclusion"))
+    # Only web rows look up exclusions; CRM rows don't take part in the join.
+    web = recon.where(is_web).join(excluded, "transaction_id", "left")
+    crm = recon.where(F.col("match_status").isNull() | (F.col("match_status") == F.lit(C.CRM_ONLY)))
     exclusion = F.col("_exclusion")
     web_category = (
         F.when(F.col("is_test_booking"), F.lit(C.REASON_TEST))
@@ -110,10 +105,8 @@ def discrepancy_categories(recon: DataFrame, opportunities: DataFrame) -> DataFr
         .when(F.col("booking_source") == F.lit("travel_agent"), F.lit(CATEGORY_AGENT))
         .otherwise(F.lit(C.REASON_UNKNOWN))
     )
-    categorized = joined.select(
-        F.when(is_web, F.lit("web")).otherwise(F.lit("crm")).alias("side"),
-        F.when(is_web, web_category).otherwise(crm_category).alias("category"),
-    )
+    categorized = web.select(F.lit("web").alias("side"), web_category.alias("category")).unionByName(
+        crm.select(F.lit("crm").alias("side"), crm_category.alias("category")))
     return categorized.groupBy("side", "category").agg(F.count(F.lit(1)).alias("count")).orderBy(
         "side", F.desc("count"), "category"
     )
