@@ -2,6 +2,9 @@
 
 Each report aggregates first, so only partial aggregates cross the network; shares of a
 total are taken after aggregation, over a handful of group rows.
+
+The six stakeholder reports also accept the groups of ``report_groups``, so that a run which
+needs them all reads the reconciliation table once.
 """
 
 from __future__ import annotations
@@ -42,8 +45,29 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union.groupBy("table").agg(F.count("_one").alias("rows"))
 
 
+def report_groups(recon: DataFrame) -> DataFrame:
+    """Row counts and revenue by all that the stakeholder reports group by: a few rows for each date.
+
+    ``row_count`` rows of the reconciliation table stand behind each row.  A column is filled in
+    only for the match status whose report uses it.
+    """
+    only = lambda status, value: F.when(F.col("match_status") == F.lit(status), value)
+    return recon.groupBy(
+        "date", "match_status", only(C.MATCHED, F.col("gclid_status")).alias("gclid_status"),
+        only(C.CRM_ONLY, F.col("booking_source")).alias("booking_source"),
+        only(C.WEB_ONLY, likely_reason(recon)).alias("likely_reason"),
+    ).agg(F.count(F.lit(1)).alias("row_count"),
+          *[C.exact_money_sum(F.col(value)).alias(value) for value in ("ga4_booking_value", "sf_booking_value")])
+
+
+def _rows(recon: DataFrame, condition: Column | None = None) -> Column:
+    """How many rows of the reconciliation table there are, or how many meet a condition."""
+    each = F.col("row_count") if "row_count" in recon.columns else F.lit(1).cast("long")
+    return F.sum(each if condition is None else F.when(condition, each).otherwise(F.lit(0)))
+
+
 def status_shares(recon: DataFrame, group_col: str) -> DataFrame:
-    grouped = recon.groupBy(group_col).agg(F.count(F.lit(1)).alias("record_count"))
+    grouped = recon.groupBy(group_col).agg(_rows(recon).alias("record_count"))
     shares = grouped.select(group_col, "record_count", percent_of_total(grouped, "record_count").alias("percentage"))
     return order_by_count(shares, "record_count", group_col)
 
@@ -64,6 +88,8 @@ def click_id_summary(recon: DataFrame) -> DataFrame:
 
 
 def likely_reason(recon: DataFrame, threshold: float = C.LOW_VALUE_THRESHOLD) -> Column:
+    if "likely_reason" in recon.columns:
+        return F.col("likely_reason")
     return C.classify_unmatched_reason(F.col("is_test_booking"), F.col("ga4_booking_value"), threshold)
 
 
@@ -71,22 +97,22 @@ def web_only_reasons(recon: DataFrame, threshold: float = C.LOW_VALUE_THRESHOLD)
     """Web-only rows counted by likely reason."""
     web_only = filter_by_status(recon, C.WEB_ONLY)
     counted = web_only.groupBy(likely_reason(web_only, threshold).alias("likely_reason")).agg(
-        F.count(F.lit(1)).alias("count")
+        _rows(web_only).alias("count")
     )
     return order_by_count(counted, "count", "likely_reason")
 
 
 def crm_only_by_source(recon: DataFrame) -> DataFrame:
     """CRM-only rows counted by booking source (rows without a key have a NULL status and are not here)."""
-    counted = filter_by_status(recon, C.CRM_ONLY).groupBy("booking_source").agg(F.count(F.lit(1)).alias("count"))
+    counted = filter_by_status(recon, C.CRM_ONLY).groupBy("booking_source").agg(_rows(recon).alias("count"))
     return order_by_count(counted, "count", "booking_source")
 
 
 def daily_rates(recon: DataFrame) -> DataFrame:
     """Per date: all rows, matched rows and the rounded match rate."""
     daily = recon.groupBy("date").agg(
-        F.count(F.lit(1)).alias("total_bookings"),
-        F.count_if(F.col("match_status") == F.lit(C.MATCHED)).alias("matched"),
+        _rows(recon).alias("total_bookings"),
+        _rows(recon, F.col("match_status") == F.lit(C.MATCHED)).alias("matched"),
     )
     return daily.withColumn("match_rate_pct", C.rounded_percent(F.col("matched"), F.col("total_bookings")))
 

@@ -29,6 +29,7 @@ QUARANTINE = "staging/web_quarantine"
 STAGED_CRM = "staging/opportunities"
 QUALITY = "reporting/quality_summary"
 RECONCILIATION = "reporting/booking_reconciliation"
+REPORT_GROUPS = "reporting/report_groups"
 
 # Report name -> (label column, measure columns), in the order the job writes them.
 REPORTS = {
@@ -66,7 +67,7 @@ def write_small(store: TableStore, df: DataFrame, name: str) -> DataFrame:
 
 
 def compute_reports(recon: DataFrame) -> dict[str, DataFrame]:
-    """The six stakeholder reports of a reconciliation table."""
+    """The six stakeholder reports of a reconciliation table or of its ``report_groups``."""
     return {
         "match_summary": reports.match_summary(recon),
         "click_id_summary": reports.click_id_summary(recon),
@@ -139,10 +140,10 @@ class DailyReconciliation:
     def write_reports(self, recon: DataFrame) -> DataFrame:
         """Store each report as its own table (in its row order) and return them in long form.
 
-        The six reports are independent small jobs over the same table, so they are submitted
-        from a thread pool and run concurrently on the cluster.
+        One pass over the match stores the groups that all reports follow from.  The six reports
+        are then independent small jobs, submitted from a thread pool to run concurrently.
         """
-        computed = compute_reports(recon)
+        computed = compute_reports(write_small(self.store, reports.report_groups(recon), REPORT_GROUPS))
         with ThreadPoolExecutor(max_workers=len(computed)) as pool:
             futures = {
                 name: pool.submit(write_small, self.store, df, f"reports/{name}")

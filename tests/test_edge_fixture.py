@@ -12,6 +12,7 @@ import pytest
 from tallyline import schemas
 from tallyline.operators import quality, reports
 from tallyline.operators.reconcile import reconcile, reconcile_compact
+from tallyline.plans.daily_run import compute_reports
 
 
 def _micros(s: str) -> int:
@@ -158,6 +159,11 @@ def test_revenue_variance_without_matches(recon):
     assert len(row) == 1 and all(v is None for v in row[0])
 
 
+def test_reports_follow_from_one_set_of_groups(recon):
+    direct, grouped = compute_reports(recon), compute_reports(reports.report_groups(recon))
+    assert {name: report.collect() for name, report in grouped.items()} == {name: report.collect() for name, report in direct.items()}
+
+
 def test_match_rate_alerts_strict(recon):
     dates = [r.date.isoformat() for r in reports.match_rate_alerts(recon).collect()]
     assert dates == ["2025-10-03"]
