@@ -21,13 +21,20 @@ from tallyline.llm.working import stored
 
 #: Usual notices of each licence family.
 NOTICES = {
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
@@ -39,19 +46,43 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC BY-SA": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC0": [
+        "Licensed under CC0 1.0.",
+        "Released into the public domain under the CC0 1.0 Universal Public Domain Dedication.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
+    "LGPL": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
     "MIT": [
         "Released under the MIT License.",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "rights reserved": [
         "All rights reserved.",
@@ -81,6 +112,11 @@ OTHER_NOTICES = [
     "Copyright held by the author. Used with permission.",
 ]
 UNKNOWN = "unknown"
+#: Words that tell licences with otherwise like notices apart.  A paragraph and its template must agree in them.
+TELLING = ["affero", "agpl", "alike", "apache", "bsd", "cc0", "commercial", "derivatives", "gpl", "lesser", "lgpl", "mit", "mozilla", "mpl",
+           "nc", "nd", "noderivatives", "noncommercial", "sa", "sharealike"]
+#: A paragraph that says what a work is not licensed under names no family.
+DENIAL = r"(?i)\b(not|never|no longer)\b[^.;]{0,30}\b(licen[sc]ed|released|distributed|available|covered|subject)\b"
 #: Altered copies of each notice, and ordinary paragraphs, that the classifier learns from.
 COPIES, ORDINARY_PARAGRAPHS = 60, 5_000
 #: Share of unseen copies that may be missed, and that may fall to ``unknown``.
@@ -90,9 +126,10 @@ SIMILARITY = 0.6
 
 
 def _features(paragraphs: DataFrame) -> DataFrame:
-    """Add ``pairs`` and ``features`` for the column ``paragraph``."""
+    """Add ``pairs``, ``telling`` (the telling words, sorted) and ``features`` for the column ``paragraph``."""
     words = RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=r"[^\p{L}\p{N}]+").transform(paragraphs)
-    grams = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("grams", F.concat("words", "pairs"))
+    grams = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumns({
+        "grams": F.concat("words", "pairs"), "telling": F.array_sort(F.array_intersect("words", F.array(*map(F.lit, TELLING))))})
     return HashingTF(numFeatures=1 << 14, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("words", "grams")
 
 
@@ -108,9 +145,9 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def _altered(templates: DataFrame) -> DataFrame:
-    """Copies of each notice in which about every tenth word is missing."""
+    """Copies of each notice in which about every tenth word is missing, but no telling one."""
     copies = templates.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
-    kept = F.filter(F.split("paragraph", " "), lambda word, i: F.pmod(F.xxhash64(F.col("copy"), i, word), F.lit(10)) > 0)
+    kept = F.filter(F.split("paragraph", " "), lambda word, i: (F.pmod(F.xxhash64(F.col("copy"), i, word), F.lit(10)) > 0) | word.rlike(rf"(?i)\b({'|'.join(TELLING)})\b"))
     return copies.withColumn("paragraph", F.array_join(kept, " "))
 
 
@@ -154,23 +191,26 @@ def licence_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Every paragraph that is a licence notice.
 
     Returns ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``similarity`` to the
-    closest template of the likeliest family, and the ``paragraph``.  A notice of another licence,
-    of whose family the classifier isn't sure, or which reads unlike its family's templates, has
+    closest template of the likeliest family (0 where words that tell licences apart differ), and
+    the ``paragraph``.  A notice of another licence,
+    of whose family the classifier isn't sure, which reads unlike its family's templates or which
+    denies a licence has
     the family ``unknown``; its probability is that of being a notice at all.  Null and empty
     texts have no paragraphs; repeated rows are reported each.
     """
     paragraphs = paragraphs_of(docs, doc_id, text)
     classifier = train(paragraphs)
     chances = vector_to_array("probability")
-    scored = classifier.model.transform(_features(paragraphs)).select("doc_id", "line", "paragraph", "pairs", chances.alias("chances"))
+    scored = classifier.model.transform(_features(paragraphs)).select("doc_id", "line", "paragraph", "pairs", "telling", chances.alias("chances"))
     notices = scored.withColumn("notice", 1 - F.col("chances")[0]).where(F.col("notice") >= classifier.noticed)
     families, own = F.array(*map(F.lit, classifier.families[1:])), F.slice("chances", 2, len(classifier.families))
     found = notices.withColumn("sure", F.array_max(own)).withColumn(
         "family", F.element_at(families, F.array_position(own, F.col("sure")).cast("int")))
-    templates = _features(_templates(docs.sparkSession)).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
+    templates = _features(_templates(docs.sparkSession)).groupBy("family").agg(F.collect_list(F.struct("pairs", "telling")).alias("templates"))
     compared = found.join(templates, "family").withColumn(
-        "similarity", F.array_max(F.transform("templates", lambda other: _likeness(F.col("pairs"), other))))
-    known = (F.col("family") != UNKNOWN) & (F.col("sure") >= classifier.surest) & (F.col("similarity") >= SIMILARITY)
+        "similarity", F.array_max(F.transform("templates", lambda other: F.when(
+            other["telling"] == F.col("telling"), _likeness(F.col("pairs"), other["pairs"])).otherwise(0.0))))
+    known = ~F.col("paragraph").rlike(DENIAL) & (F.col("family") != UNKNOWN) & (F.col("sure") >= classifier.surest) & (F.col("similarity") >= SIMILARITY)
     return compared.select(
         "doc_id", "line", F.when(known, F.col("family")).otherwise(UNKNOWN).alias("family"),
         F.when(known, F.col("sure")).otherwise(F.col("notice")).alias("probability"), "similarity", "paragraph")

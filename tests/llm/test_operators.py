@@ -114,6 +114,17 @@ def test_notices_unlike_the_listed_families_are_found(spark):
     assert {r.paragraph: r.family for r in found.collect()} == notices
 
 
+def test_licences_with_like_notices_are_told_apart(spark):
+    plain = [f"{a} {b} {c} in plain words" for a in WORDS for b in WORDS for c in WORDS[:4]]
+    notices = {
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL", "Licensed under CC BY-SA 4.0.": "CC BY-SA",
+        "Licensed under CC BY-ND 4.0.": "CC BY-ND", "Licensed under CC BY 4.0.": "CC BY", "Licensed under CC0 1.0.": "CC0",
+        "This file is not licensed under the MIT License.": "unknown", "SPDX-License-Identifier: Apache-2.0": "Apache",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL"}
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate([*plain, *notices])), "doc_id long, text string"))
+    assert {r.paragraph: r.family for r in found.collect()} == notices
+
+
 @pytest.mark.parametrize("block_words", [20, 2_000_000])
 def test_passages_equal_a_window_search(spark, docs, texts, empty, monkeypatch, block_words):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
