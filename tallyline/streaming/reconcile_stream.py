@@ -54,9 +54,10 @@ class StreamingReconciliation:
         return (staging.conform_events(staging.stage_web_purchases(events)),
                 crm.withColumn("c_micros", C.epoch_micros_of_utc_wall_time(F.col("c_created"))))
 
-    def run(self, web_dir: str, crm_dir: str) -> DataFrame:
+    def run(self, web_dir: str, crm_dir: str, files_per_batch: int = 1) -> DataFrame:
         """Take in everything that has arrived and return the table as it is when both streams have ended."""
-        web, crm = self._sides(file_stream(self.spark, web_dir, schemas.WEB_EVENTS), file_stream(self.spark, crm_dir, schemas.OPPORTUNITIES))
+        web, crm = self._sides(file_stream(self.spark, web_dir, schemas.WEB_EVENTS, files_per_batch),
+                               file_stream(self.spark, crm_dir, schemas.OPPORTUNITIES, files_per_batch))
         self._append(web, "web")
         self._append(crm, "crm")
         in_bound = (F.col("w_key") == F.col("c_key")) & (F.abs(F.col("c_micros") - F.col("w_micros")) <= self.wait)
