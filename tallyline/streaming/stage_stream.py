@@ -28,8 +28,8 @@ class WebStagingStream:
         finally:
             marked.unpersist()
 
-    def run(self, source_dir: str) -> None:
-        events = file_stream(self.spark, source_dir, schemas.WEB_EVENTS)
+    def run(self, source_dir: str, files_per_batch: int = 1) -> None:
+        events = file_stream(self.spark, source_dir, schemas.WEB_EVENTS, files_per_batch)
         run_until_caught_up(events, self.handle, self.checkpoint, "stage_web_purchases")
 
     def staged(self) -> DataFrame:
@@ -39,8 +39,8 @@ class WebStagingStream:
         return self.quarantine_log.read_all(schemas.WEB_EVENTS)
 
 
-def stream_stage_web_purchases(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+def stream_stage_web_purchases(spark: SparkSession, source_dir: str, store: TableStore, files_per_batch: int = 1) -> DataFrame:
     """Stage everything that has arrived in ``source_dir`` and return the staged table."""
     job = WebStagingStream(spark, store)
-    job.run(source_dir)
+    job.run(source_dir, files_per_batch)
     return job.staged()
