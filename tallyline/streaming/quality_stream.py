@@ -72,8 +72,8 @@ class QualityCountStream:
         finally:
             stored.unpersist()
 
-    def run(self, source_dir: str) -> DataFrame:
-        events = file_stream(self.spark, source_dir, schemas.WEB_EVENTS)
+    def run(self, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+        events = file_stream(self.spark, source_dir, schemas.WEB_EVENTS, files_per_batch)
         groups = running_groups(events)
         query = (
             groups.writeStream.queryName("quality_counts")

@@ -47,9 +47,9 @@ class OpportunityUpsertStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.records.apply(batch)
 
-    def run(self, snapshot: DataFrame, changes_dir: str) -> DataFrame:
+    def run(self, snapshot: DataFrame, changes_dir: str, files_per_batch: int = 1) -> DataFrame:
         self.records.load_snapshot(snapshot)
-        changes = file_stream(self.spark, changes_dir, schemas.OPPORTUNITY_CHANGES)
+        changes = file_stream(self.spark, changes_dir, schemas.OPPORTUNITY_CHANGES, files_per_batch)
         run_until_caught_up(changes, self.handle, self.checkpoint, "opportunity_upserts")
         return self.current()
 
